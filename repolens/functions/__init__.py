@@ -10,6 +10,7 @@ from repolens.functions.numbers import (
     rnd,
     round_ratio,
     safe_ratio,
+    scaled_sum,
 )
 from repolens.functions.text import is_true_token, null_if_missing, strip_unicode
 
@@ -25,5 +26,6 @@ __all__ = [
     "rnd",
     "round_ratio",
     "safe_ratio",
+    "scaled_sum",
     "strip_unicode",
 ]

@@ -60,20 +60,21 @@ def round_ratio(num: Column, den: Column, digits: int) -> Column:
     return F.when(d > 0, rounded.cast("double") / F.lit(float(10**digits)) + F.lit(0.0))
 
 
-def _scaled_sum(x: Column, scale: int) -> Column:
+def scaled_sum(x: Column, scale: int) -> Column:
+    """Aggregate: exact sum of ``x * 10**scale`` for values with ``scale`` decimals, as an integer."""
     return F.sum((x.cast("decimal(38,%d)" % scale) * F.lit(10**scale)).cast(_WIDE))
 
 
 def exact_mean_rounded(x: Column, scale: int, digits: int, times: int = 1) -> Column:
     """Aggregate: exact mean of ``x`` (values with ``scale`` decimals) times ``times``,
     rounded half to even at ``digits``.  NULLs are skipped; NULL when all are NULL."""
-    total = _scaled_sum(x, scale) * F.lit(times)
+    total = scaled_sum(x, scale) * F.lit(times)
     count = F.count(x) * F.lit(10**scale)
     return round_ratio(total, count, digits)
 
 
 def exact_mean(x: Column, scale: int) -> Column:
     """Aggregate: mean of ``x`` (values with ``scale`` decimals) from an exact sum, unrounded."""
-    total = _scaled_sum(x, scale)
+    total = scaled_sum(x, scale)
     n = F.count(x)
     return F.when(n > 0, total.cast("double") / (n.cast("double") * F.lit(float(10**scale))))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repolens.functions import exact_mean
 from repolens.operators import marts
 from repolens.operators.metrics import FEATURE_SCALE, share_pct
 
@@ -25,11 +26,8 @@ INFLUENCE_FACTORS = (
 
 
 def _mean_of(col: str) -> Column:
-    """Unrounded mean from an exact decimal sum, so partitioning cannot change it."""
-    scale = FEATURE_SCALE[col]
-    total = F.sum(F.col(col).cast(f"decimal(38,{scale})"))
-    n = F.count(col)
-    return F.when(n > 0, (total / n).cast("double"))
+    """Unrounded mean from an exact integer-scaled sum, so partitioning cannot change it."""
+    return exact_mean(F.col(col), FEATURE_SCALE[col])
 
 
 def base_measure_columns() -> list[Column]:

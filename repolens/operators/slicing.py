@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repolens.functions import scaled_sum
 from repolens.operators.measures import growth_against_previous_year
 
 # Largest number of saved views broadcast to the repository scan.
@@ -75,15 +76,20 @@ def _cells(stg: DataFrame) -> DataFrame:
     org = F.coalesce(F.lower(F.col("owner_type")) == "organization", F.lit(False))
     return (stg.groupBy(*SLICER_ATTRIBUTES, "stars")
                .agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.col("fork_ratio").cast("decimal(38,4)")).alias("fr_sum"),
+                    scaled_sum(F.col("fork_ratio"), 4).alias("fr_sum"),
                     F.count("fork_ratio").alias("fr_n"),
-                    F.sum(F.col("popularity_score").cast("decimal(38,1)")).alias("ps_sum"),
+                    scaled_sum(F.col("popularity_score"), 1).alias("ps_sum"),
                     F.count("popularity_score").alias("ps_n"),
                     F.count_if(F.col("is_recently_updated")).alias("recent_n"),
                     F.count_if(org).alias("org_n"),
                     F.count_if(F.col("has_license")).alias("lic_n")))
 
 
+def _scaled_mean(total: str, count: str, scale: int) -> Column:
+    n = F.sum(count)
+    return F.when(n > 0, F.sum(total).cast("double") / (n.cast("double") * F.lit(float(10**scale))))
+
+
 def _group_value() -> Column:
     g = F.col("group_by")
     expr = F.lit(None).cast("string")
@@ -111,8 +117,8 @@ def slice_measures(stg: DataFrame, views: DataFrame) -> DataFrame:
                      F.sum(F.col("stars") * F.col("n")).alias("total_stars"),
                      (F.sum(F.col("stars") * F.col("n")).cast("double") / n.cast("double")).alias("avg_stars"),
                      F.percentile(F.col("stars").cast("double"), F.lit(0.5), F.col("n")).alias("median_stars"),
-                     F.when(F.sum("fr_n") > 0, (F.sum("fr_sum") / F.sum("fr_n")).cast("double")).alias("avg_fork_ratio"),
-                     F.when(F.sum("ps_n") > 0, (F.sum("ps_sum") / F.sum("ps_n")).cast("double")).alias("avg_popularity_score"),
+                     _scaled_mean("fr_sum", "fr_n", 4).alias("avg_fork_ratio"),
+                     _scaled_mean("ps_sum", "ps_n", 1).alias("avg_popularity_score"),
                      (F.sum(F.col("is_active").cast("long") * F.col("n")).cast("double") * F.lit(100.0)
                       / n.cast("double")).alias("pct_active"),
                      (F.sum(F.col("is_stale").cast("long") * F.col("n")).cast("double") * F.lit(100.0)
