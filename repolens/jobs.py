@@ -24,6 +24,20 @@ def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.processed_repos(_raw(spark, data_dir))
 
 
+def _processed_shared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed table for jobs that read it several times.
+
+    It is checkpointed to the session's checkpoint folder (reliable
+    storage, lineage cut) so the cleaning and the score are computed once
+    instead of once per consumer.  Without a checkpoint folder the lazy
+    plan is returned.
+    """
+    df = _processed(spark, data_dir)
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.stg_repos(_processed(spark, data_dir))
 
@@ -291,7 +305,7 @@ def cumulative_repos(spark, data_dir):
 
 
 def fact_with_dimensions(spark, data_dir):
-    return measures.fact_with_dimensions(_processed(spark, data_dir))
+    return measures.fact_with_dimensions(_processed_shared(spark, data_dir))
 
 
 def repos_in_top_domains(spark, data_dir):

@@ -3,8 +3,8 @@
 Each step is a ``DataFrame -> DataFrame`` function adding a few columns.  The
 only step that looks across rows is the popularity score, whose caps are the
 exact 99th percentiles of stars and forks over the whole cleaned table: they
-come from one global aggregate (a single row) that is cross-joined back as a
-broadcast, so the score is computed before any later slicing.
+come from one global aggregate read through scalar subqueries, so the score
+is computed before any later slicing.
 """
 
 from __future__ import annotations
@@ -133,18 +133,20 @@ def popularity_score(df: DataFrame) -> DataFrame:
     """Score from 0 to 100 from capped stars, capped forks and topic count.
 
     The caps depend on the whole input, so call this before any slicing.  If
-    either cap is 0 the score is NULL for every row.
+    either cap is 0 the score is NULL for every row.  The caps enter as
+    scalar subqueries over one global aggregate, which Spark merges into a
+    single aggregate and hands to every task as a value.
     """
-    caps = F.broadcast(score_caps(df))
+    caps = score_caps(df)
     ws, wf, wt = SCORE_WEIGHTS
-    ps, pf, mt = F.col("p99_stars"), F.col("p99_forks"), F.col("max_topics")
+    ps = caps.select("p99_stars").scalar()
+    pf = caps.select("p99_forks").scalar()
+    mt = caps.select("max_topics").scalar()
     raw = (F.lit(ws) * F.try_divide(F.least(F.col("stars").cast("double"), ps), ps)
            + F.lit(wf) * F.try_divide(F.least(F.col("forks").cast("double"), pf), pf)
            + F.lit(wt) * (F.col("topics_count").cast("double") / mt.cast("double")))
     score = F.when((ps != 0) & (pf != 0), rnd(raw * F.lit(100.0), 1))
-    return (df.crossJoin(caps)
-              .withColumn("popularity_score", score)
-              .drop("p99_stars", "p99_forks", "max_topics"))
+    return df.withColumn("popularity_score", score)
 
 
 def enrich(cleaned: DataFrame, as_of: str | None = None) -> DataFrame:
