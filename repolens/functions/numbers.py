@@ -24,13 +24,15 @@ def lenient_integer(c: Column) -> Column:
 
     Outer whitespace is ignored; decimals and exponents are allowed
     (``'12.9'`` gives 12, ``'1.5e3'`` gives 1500, ``'-0.5'`` gives 0).
+    Plain integers take the direct cast; only other text goes through the
+    regular expressions (``coalesce`` stops at the first non-NULL value).
     """
     s = strip_unicode(c)
-    parsed = F.when(
+    slow = F.when(
         s.rlike(_NUMBER),
         F.coalesce(s.try_cast("bigint"), s.try_cast("double").try_cast("bigint")),
     )
-    return F.coalesce(parsed, F.lit(0).cast("bigint"))
+    return F.coalesce(c.try_cast("bigint"), slow, F.lit(0).cast("bigint"))
 
 
 def rnd(x: Column, digits: int) -> Column:

@@ -27,15 +27,19 @@ def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _processed_shared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table for jobs that read it several times.
 
-    It is checkpointed to the session's checkpoint folder (reliable
-    storage, lineage cut) so the cleaning and the score are computed once
-    instead of once per consumer.  Without a checkpoint folder the lazy
-    plan is returned.
+    It is written once as Parquet to a new folder under the session's
+    checkpoint folder and read back, which cuts the lineage: the cleaning
+    and the score are computed once instead of once per consumer, and each
+    consumer reads only the columns it needs.  Without a checkpoint folder
+    the lazy plan is returned.
     """
     df = _processed(spark, data_dir)
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    try:
+        root = scratch_dir(spark, "processed")
+    except RuntimeError:
+        return df
+    write_table(df, root, "processed_repos")
+    return read_table(spark, root, "processed_repos")
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +125,7 @@ def mart_activity_by_domain(spark, data_dir):
 
 
 def mart_domain_language_matrix(spark, data_dir):
-    return marts.mart_domain_language_matrix(_processed(spark, data_dir))
+    return marts.mart_domain_language_matrix(_processed_shared(spark, data_dir))
 
 
 def mart_top_repos(spark, data_dir):
@@ -201,15 +205,15 @@ def yearly_trend(spark, data_dir):
 
 
 def stars_histogram(spark, data_dir):
-    return explore.stars_histogram(_processed(spark, data_dir))
+    return explore.stars_histogram(_processed_shared(spark, data_dir))
 
 
 def log_stars_histogram(spark, data_dir):
-    return explore.log_stars_histogram(_processed(spark, data_dir))
+    return explore.log_stars_histogram(_processed_shared(spark, data_dir))
 
 
 def top_language_heatmap(spark, data_dir):
-    return explore.top_language_heatmap(_processed(spark, data_dir))
+    return explore.top_language_heatmap(_processed_shared(spark, data_dir))
 
 
 def owner_split(spark, data_dir):
@@ -246,20 +250,20 @@ def top_topics(spark, data_dir):
 
 
 def leaders(spark, data_dir):
-    return explore.leaders(_processed(spark, data_dir))
+    return explore.leaders(_processed_shared(spark, data_dir))
 
 
 def domain_leaderboard(spark, data_dir):
-    return explore.domain_leaderboard(_processed(spark, data_dir))
+    return explore.domain_leaderboard(_processed_shared(spark, data_dir))
 
 
 def repo_leaderboard(spark, data_dir):
-    return explore.repo_leaderboard(_processed(spark, data_dir))
+    return explore.repo_leaderboard(_processed_shared(spark, data_dir))
 
 
 def domain_language_stars_long(spark, data_dir):
     """Long form of the domain-by-language star matrix over every domain and language."""
-    return explore.domain_language_long(_processed(spark, data_dir))
+    return explore.domain_language_long(_processed_shared(spark, data_dir))
 
 
 # ---- report measures and the star schema ------------------------------------
@@ -281,11 +285,11 @@ def star_decomposition(spark, data_dir):
 
 
 def key_influencers(spark, data_dir):
-    return measures.key_influencers(_staging(spark, data_dir))
+    return measures.key_influencers(marts.stg_repos(_processed_shared(spark, data_dir)))
 
 
 def star_influencers_model(spark, data_dir):
-    return influence.star_influencers_model(_staging(spark, data_dir))
+    return influence.star_influencers_model(marts.stg_repos(_processed_shared(spark, data_dir)))
 
 
 def domain_rank(spark, data_dir):
@@ -309,7 +313,7 @@ def fact_with_dimensions(spark, data_dir):
 
 
 def repos_in_top_domains(spark, data_dir):
-    return measures.repos_in_top_domains(_processed(spark, data_dir))
+    return measures.repos_in_top_domains(_processed_shared(spark, data_dir))
 
 
 def quality_report(spark, data_dir):
@@ -323,7 +327,12 @@ def _views(spark, data_dir):
 
 
 def slice_detail_rows(spark, data_dir):
-    return slicing.slice_detail_rows(_staging(spark, data_dir), _views(spark, data_dir))
+    try:
+        work = scratch_dir(spark, "view-cells")
+    except RuntimeError:
+        work = None
+    stg = marts.stg_repos(_processed_shared(spark, data_dir))
+    return slicing.slice_detail_rows(stg, _views(spark, data_dir), work)
 
 
 def slice_measures(spark, data_dir):
@@ -345,7 +354,7 @@ def approx_language_medians(spark, data_dir):
 
 
 def approx_distinct_counts(spark, data_dir):
-    return approx.approx_distinct_counts(_raw(spark, data_dir), _processed(spark, data_dir))
+    return approx.approx_distinct_counts(_raw(spark, data_dir), _processed_shared(spark, data_dir))
 
 
 def approx_top_topics(spark, data_dir):

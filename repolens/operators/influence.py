@@ -38,18 +38,19 @@ def star_influencers_model(stg: DataFrame, factors=INFLUENCE_FACTORS, reg: float
         (F.col("stars").cast("double") >= threshold).cast("double").alias("label"),
         *[_value_text(F.col(f)).alias(f) for f in factors],
     )
-    indexers = [StringIndexer(inputCol=f, outputCol=f"{f}__idx", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for f in factors]
+    # One multi-column indexer: a single pass over the data for all factors.
+    indexer = StringIndexer(inputCols=list(factors), outputCols=[f"{f}__idx" for f in factors],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"{f}__idx" for f in factors],
                             outputCols=[f"{f}__vec" for f in factors], dropLast=False)
     assembler = VectorAssembler(inputCols=[f"{f}__vec" for f in factors], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                             elasticNetParam=0.0, maxIter=max_iter, standardization=True)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(data)
     coefs = model.stages[-1].coefficients.toArray().tolist()
     rows, pos = [], 0
-    for f, idx_model in zip(factors, model.stages[: len(factors)]):
-        labels = list(idx_model.labels) + ["(unseen)"]
+    for f, labels_of in zip(factors, model.stages[0].labelsArray):
+        labels = list(labels_of) + ["(unseen)"]
         for value in labels:
             c = float(coefs[pos])
             rows.append((f, value, c, math.exp(c)))

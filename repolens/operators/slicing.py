@@ -64,10 +64,37 @@ def _views_side(views: DataFrame) -> DataFrame:
     return prepared
 
 
-def slice_detail_rows(stg: DataFrame, views: DataFrame) -> DataFrame:
-    """One row per (view, repository) that the view's slicers select."""
+# Largest number of (view, slicer cell) pairs broadcast back to the repository scan.
+MAX_BROADCAST_MATCHES = 2_000_000
+
+
+def slice_detail_rows(stg: DataFrame, views: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """One row per (view, repository) that the view's slicers select.
+
+    Views are tested against the distinct combinations of slicer attributes
+    (a table bounded by the attributes' cardinalities, not by the number of
+    repositories), and the matching (cell, view) pairs are joined back to
+    the repositories on the seven attributes.  The pairs are stored under
+    ``work_dir`` when given, which also yields their exact count: below
+    ``MAX_BROADCAST_MATCHES`` they are broadcast, so repository rows are
+    never shuffled and a cell holding a large share of them cannot skew a
+    reducer.
+    """
+    cells = stg.select(*SLICER_ATTRIBUTES).distinct()
+    matches = (cells.join(_views_side(views), view_predicate(), "inner")
+                    .select(*[F.col(c).alias(f"m_{c}") for c in SLICER_ATTRIBUTES], "filter_id"))
+    side = matches
+    if work_dir:
+        matches.write.mode("overwrite").parquet(work_dir)
+        side = matches.sparkSession.read.parquet(work_dir)
+        if side.count() <= MAX_BROADCAST_MATCHES:
+            side = F.broadcast(side)
     rows = stg.select("full_name", *SLICER_ATTRIBUTES)
-    return rows.join(_views_side(views), view_predicate(), "inner").select("filter_id", "full_name")
+    cond = None
+    for c in SLICER_ATTRIBUTES:
+        e = rows[c].eqNullSafe(side[f"m_{c}"])
+        cond = e if cond is None else cond & e
+    return rows.join(side, cond, "inner").select("filter_id", "full_name")
 
 
 def _cells(stg: DataFrame) -> DataFrame:
