@@ -93,7 +93,7 @@ def stars_histogram(df: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 def log_stars_histogram(df: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Counts in equal-width bins of ln(1 + stars)."""
-    return histogram(df, F.log1p(F.col("stars").cast("double")), bins)
+    return histogram(df, F.log(F.lit(1.0) + F.col("stars").cast("double")), bins)
 
 
 def top_languages(df: DataFrame, k: int = 15, exclude: tuple[str, ...] = ("Unknown",)) -> DataFrame:

@@ -493,3 +493,120 @@ FROM (
   SELECT filter_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
   FROM views v WHERE group_by IS NULL AND NOT EXISTS (SELECT 1 FROM selected s WHERE s.filter_id = v.filter_id))
 GROUP BY filter_id, group_value""", _VIEWS)
+
+OVERVIEW = with_processed("""
+SELECT count(*) AS nb_rows, list_sort(list(DISTINCT domain)) AS domains, count(DISTINCT language) AS nb_languages,
+       min(stars) AS min_stars, max(stars) AS max_stars, min(created_year) AS min_created_year,
+       max(created_year) AS max_created_year
+FROM processed""")
+
+_PROCESSED_COLUMNS = [
+    "src_row", "domain", "repo_name", "full_name", "description", "language", "stars", "forks", "watchers",
+    "open_issues", "has_wiki", "has_pages", "has_projects", "size_kb", "created_at", "updated_at", "pushed_at",
+    "default_branch", "owner_login", "owner_type", "license", "topics", "extracted_at", "source_file",
+    "created_year", "created_month", "created_quarter", "age_days", "age_years", "days_since_update",
+    "days_since_push", "fork_ratio", "issues_per_star", "stars_per_day", "forks_per_day", "is_active",
+    "is_recently_updated", "is_stale", "star_tier", "size_tier", "topics_list", "topics_count", "has_topics",
+    "is_org", "has_license", "is_open_source_friendly", "popularity_score",
+]
+
+NULL_PROFILE = with_processed(
+    "SELECT column_name, null_count FROM (UNPIVOT (SELECT "
+    + ", ".join(f"count(*) - count({c}) AS {c}" for c in _PROCESSED_COLUMNS)
+    + " FROM processed) ON COLUMNS(*) INTO NAME column_name VALUE null_count) u WHERE null_count > 0")
+
+
+def _histogram(value: str, bins: int = 50) -> str:
+    return with_processed(f"""
+SELECT b.bin, s.lo + (b.bin - 1) * s.w AS bin_start, s.lo + b.bin * s.w AS bin_end, coalesce(c.n, 0) AS nb_repos
+FROM (SELECT CAST(i AS INTEGER) AS bin FROM range(1, {bins + 1}) t(i)) b
+CROSS JOIN stats s
+LEFT JOIN (SELECT least(CAST(floor((v - lo) / w) AS INTEGER) + 1, {bins}) AS bin, count(*) AS n
+           FROM vals, stats GROUP BY 1) c ON c.bin = b.bin""", f"""
+vals AS (SELECT {value} AS v FROM processed),
+stats0 AS (SELECT min(v) AS lo0, max(v) AS hi0, count(v) AS n FROM vals),
+stats AS (SELECT lo, hi, (hi - lo) / {float(bins)!r} AS w FROM (
+            SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+                   CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM stats0 WHERE n > 0))""")
+
+
+STARS_HISTOGRAM = _histogram("CAST(stars AS DOUBLE)")
+LOG_STARS_HISTOGRAM = _histogram("ln(1 + CAST(stars AS DOUBLE))")
+
+TOP_LANGUAGES = with_processed("""
+SELECT language, count(*) AS nb_repos FROM processed WHERE language <> 'Unknown'
+GROUP BY language ORDER BY nb_repos DESC, language LIMIT 15""")
+
+TOP_LANGUAGES_WEB = with_processed("""
+SELECT language, count(*) AS nb_repos FROM processed GROUP BY language ORDER BY nb_repos DESC, language LIMIT 10""")
+
+TOP_LANGUAGE_HEATMAP = with_processed("""
+SELECT d.domain, t.language, coalesce(s.total, 0) / 1000.0 AS stars_thousands
+FROM (SELECT DISTINCT domain FROM processed WHERE language IN (SELECT language FROM top)) d
+CROSS JOIN top t
+LEFT JOIN (SELECT domain, language, sum(stars) AS total FROM processed GROUP BY domain, language) s
+  ON s.domain = d.domain AND s.language = t.language""", """
+top AS (SELECT language FROM processed WHERE language <> 'Unknown' GROUP BY language
+        ORDER BY count(*) DESC, language LIMIT 8)""")
+
+_ACTIVITY = f"""
+activity AS (
+  SELECT domain, {round_ratio('count_if(is_active) * 100', 'count(*)', 1)} AS pct_active,
+         {round_ratio('count_if(is_stale) * 100', 'count(*)', 1)} AS pct_stale
+  FROM processed GROUP BY domain)"""
+
+ACTIVITY_BREAKDOWN = with_processed(f"""
+SELECT domain, pct_active, pct_stale, {rnd('greatest(0e0, 100e0 - pct_active - pct_stale)', 1)} AS pct_between
+FROM activity""", _ACTIVITY)
+
+DOMAIN_LEADERBOARD = with_processed("""
+SELECT t.domain, t.total_stars, t.avg_stars, a.pct_active, a.pct_stale
+FROM (SELECT domain, sum(stars) AS total_stars, avg(stars) AS avg_stars FROM processed GROUP BY domain
+      ORDER BY total_stars DESC, domain LIMIT 10) t
+LEFT JOIN activity a USING (domain)""", _ACTIVITY)
+
+REPO_LEADERBOARD = with_processed("""
+SELECT rank, full_name, domain, language, stars, popularity_score,
+       CAST(floor((stars * 200 + m) / (2 * m)) AS INTEGER) AS pct_of_max,
+       CASE WHEN stars < 1000 THEN CAST(stars AS VARCHAR)
+            ELSE CAST((stars + 50) // 100 // 10 AS VARCHAR) || '.' || CAST((stars + 50) // 100 % 10 AS VARCHAR) || 'K'
+       END AS stars_label,
+       CASE WHEN popularity_score >= 90 THEN 'high' WHEN popularity_score >= 70 THEN 'medium' ELSE 'low' END AS score_band,
+       CASE WHEN is_active THEN 'active' ELSE 'inactive' END AS activity,
+       CASE WHEN domain = 'Python' THEN 'python' WHEN contains(domain, 'Machine') OR contains(domain, 'Deep') THEN 'ml'
+            WHEN domain IN ('Go', 'Rust') THEN 'go_rust' ELSE 'other' END AS domain_group
+FROM (SELECT CAST(row_number() OVER (ORDER BY stars DESC, src_row) AS INTEGER) AS rank, *,
+             max(stars) OVER () AS m FROM processed)
+WHERE rank <= 15""")
+
+FACT_WITH_DIMENSIONS = with_processed(f"""
+SELECT p.full_name, p.domain, p.language, p.owner_type, p.license, p.star_tier, p.stars,
+       d.v AS domain_stars_share_pct, l.v AS language_avg_stars, o.v AS owner_type_pct_active,
+       c.v AS license_repos_share_pct, t.v AS star_tier_avg_stars, q.v AS trend_label
+FROM processed p
+LEFT JOIN (SELECT domain, {round_ratio('sum(stars) * 100', 'sum(sum(stars)) OVER ()', 2)} AS v
+           FROM processed GROUP BY domain) d ON d.domain = p.domain
+LEFT JOIN (SELECT language, {mean_r('stars', 0, 2)} AS v FROM processed GROUP BY language) l ON l.language = p.language
+LEFT JOIN (SELECT owner_type, {share_r('is_active', 2)} AS v FROM processed WHERE owner_type IS NOT NULL
+           GROUP BY owner_type) o ON o.owner_type = p.owner_type
+LEFT JOIN (SELECT license, {round_ratio('n * 100', 'sum(n) OVER ()', 2)} AS v FROM (
+             SELECT license, count(*) AS n FROM processed GROUP BY license ORDER BY n DESC, license LIMIT 20)) c
+  ON c.license = p.license
+LEFT JOIN (SELECT star_tier, {mean_r('stars', 0, 2)} AS v FROM processed WHERE star_tier IS NOT NULL
+           GROUP BY star_tier) t ON t.star_tier = p.star_tier
+LEFT JOIN (SELECT created_year, created_quarter, CAST(created_year AS VARCHAR) || ' ' || created_quarter AS v
+           FROM processed WHERE created_at IS NOT NULL GROUP BY created_year, created_quarter) q
+  ON q.created_year = p.created_year AND q.created_quarter = p.created_quarter""")
+
+EXPORT_CSV_LAYERS = with_processed("""
+SELECT full_name,
+       coalesce(strftime(created_at, '%Y-%m-%d %H:%M:%S') || '+00:00', '') AS created_at,
+       coalesce(strftime(updated_at, '%Y-%m-%d %H:%M:%S') || '+00:00', '') AS updated_at,
+       coalesce(strftime(pushed_at, '%Y-%m-%d %H:%M:%S') || '+00:00', '') AS pushed_at,
+       array_to_string(topics_list, ',') AS topics_list
+FROM processed""")
+
+STREAM_CLEAN_LISTING = CLEAN_LISTING
+STREAM_AUDIT_COUNTS = CLEANING_AUDIT
+STREAM_DOMAIN_REPO_COUNTS = with_processed(
+    "SELECT domain, count(*) AS nb_repos, sum(stars) AS total_stars FROM cleaned GROUP BY domain")

@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 # Timestamps are written in UTC as 2015-11-07 01:19:20+00:00.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ssxxx"
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# Edge spaces are data (full names such as "owner/repo "), so the writer must not trim them.
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def flatten_for_csv(df: DataFrame) -> DataFrame:

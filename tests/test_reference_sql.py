@@ -10,6 +10,27 @@ from repolens import jobs
 from repolens.operators import reference_sql as R
 from tests.compare import assert_same_rows, duck
 
+def _stream_domain_counts(spark, data_dir):
+    """Feed the raw listing to the streaming cleaner in three batches of src_row ranges."""
+    from pyspark.sql import functions as F
+
+    from repolens.session import scratch_dir
+    from repolens.streaming import listing
+
+    out = scratch_dir(spark, "stream-test")
+    raw = spark.read.parquet(f"{data_dir}/repo_crawl.parquet")
+    lo, hi = raw.agg(F.min("src_row"), F.max("src_row")).first()
+    cut1, cut2 = lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3
+    parts = [raw.filter(F.col("src_row") <= cut1),
+             raw.filter((F.col("src_row") > cut1) & (F.col("src_row") <= cut2)),
+             raw.filter(F.col("src_row") > cut2)]
+    for i, part in enumerate(parts):
+        listing.process_batch(part, i, out)
+    return listing.read_domain_counts(spark, out)
+
+
+STREAMING = {"stream_domain_repo_counts": _stream_domain_counts}
+
 CASES = {
     "clean_listing": (jobs.clean_listing, R.CLEAN_LISTING),
     "dedup_keep_first": (jobs.dedup_keep_first, R.DEDUP_KEEP_FIRST),
@@ -63,6 +84,19 @@ CASES = {
     "slice_detail_rows": (jobs.slice_detail_rows, R.SLICE_DETAIL_ROWS),
     "slice_measures": (jobs.slice_measures, R.SLICE_MEASURES),
     "slice_yoy_growth": (jobs.slice_yoy_growth, R.SLICE_YOY_GROWTH),
+    "overview": (jobs.overview, R.OVERVIEW),
+    "null_profile": (jobs.null_profile, R.NULL_PROFILE),
+    "stars_histogram": (jobs.stars_histogram, R.STARS_HISTOGRAM),
+    "log_stars_histogram": (jobs.log_stars_histogram, R.LOG_STARS_HISTOGRAM),
+    "top_languages": (jobs.top_languages, R.TOP_LANGUAGES),
+    "top_languages_web": (jobs.top_languages_web, R.TOP_LANGUAGES_WEB),
+    "top_language_heatmap": (jobs.top_language_heatmap, R.TOP_LANGUAGE_HEATMAP),
+    "activity_breakdown": (jobs.activity_breakdown, R.ACTIVITY_BREAKDOWN),
+    "domain_leaderboard": (jobs.domain_leaderboard, R.DOMAIN_LEADERBOARD),
+    "repo_leaderboard": (jobs.repo_leaderboard, R.REPO_LEADERBOARD),
+    "fact_with_dimensions": (jobs.fact_with_dimensions, R.FACT_WITH_DIMENSIONS),
+    "export_csv_layers": (jobs.export_csv_layers, R.EXPORT_CSV_LAYERS),
+    "stream_domain_repo_counts": (None, R.STREAM_DOMAIN_REPO_COUNTS),
 }
 
 
@@ -70,6 +104,8 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, data_root, name, scale):
     job, sql = CASES[name]
+    if job is None:
+        job = STREAMING[name]
     data_dir = os.path.join(data_root, scale)
     cols, rows = duck(data_dir, sql)
     assert_same_rows(job(spark, data_dir), cols, rows)
