@@ -87,12 +87,12 @@ def _p99(col: str) -> str:
 
 _norm_cols = ",\n    ".join(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in _SOURCE)
 
-PROCESSED_CTE = f"""
+_PROCESSED_TEMPLATE = f"""
 norm AS (
   SELECT src_row,
     {_norm_cols},
     extracted_at, source_file
-  FROM repo_crawl
+  FROM __SOURCE__
 ),
 firsts AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -159,6 +159,9 @@ processed AS (
 )"""
 
 
+PROCESSED_CTE = _PROCESSED_TEMPLATE.replace("__SOURCE__", "repo_crawl")
+
+
 def with_processed(select: str, more_ctes: str = "") -> str:
     """A statement that first builds the processed table (plus ``more_ctes``), then runs ``select``."""
     extra = f",\n{more_ctes.strip().rstrip(',')}" if more_ctes.strip() else ""
@@ -610,3 +613,92 @@ STREAM_CLEAN_LISTING = CLEAN_LISTING
 STREAM_AUDIT_COUNTS = CLEANING_AUDIT
 STREAM_DOMAIN_REPO_COUNTS = with_processed(
     "SELECT domain, count(*) AS nb_repos, sum(stars) AS total_stars FROM cleaned GROUP BY domain")
+
+
+# Delivered files parsed in SQL: records, then fields, matched to columns by header name.
+_Q = '"(?:[^"]|"")*"'
+_FIELD_BODY = f'(?:{_Q}|(?:[^,"\\r\\n][^,\\r\\n]*)?)'
+_RECORD_RE = f"({_FIELD_BODY}(?:,{_FIELD_BODY})*)(?:\\r\\n|\\n|\\r|$)"
+_FIELD_RE = f',({_Q}|(?:[^,"][^,]*)?)'
+_HEADERS = ["Domain", "Repository Name", "Full Name", "Description", "Primary Language", "Stars Count",
+            "Forks Count", "Watchers Count", "Open Issues Count", "Has Wiki", "Has Pages", "Has Projects",
+            "Size (KB)", "Created At", "Updated At", "Pushed At", "Default Branch", "Owner Login", "Owner Type",
+            "License", "Topics"]
+
+
+def _unquote(x: str) -> str:
+    return (f"CASE WHEN length({x}) >= 2 AND starts_with({x}, '\"') AND ends_with({x}, '\"') "
+            f"THEN replace({x}[2:length({x}) - 1], '\"\"', '\"') ELSE {x} END")
+
+
+_PARSED = f"""
+records AS (
+  SELECT file_name, delivered_at, body,
+         list_filter(regexp_extract_all(regexp_replace(body, '^\uFEFF', ''), '{_RECORD_RE}', 1),
+                     lambda r: regexp_replace(r, '{_WS}', '', 'g') <> '') AS recs
+  FROM csv_drops),
+files AS (
+  SELECT file_name, delivered_at, body, recs,
+         list_transform(regexp_extract_all(',' || recs[1], '{_FIELD_RE}', 1), lambda x: {_unquote('x')}) AS header
+  FROM records WHERE len(recs) >= 1),
+drop_rows AS (
+  SELECT f.file_name, f.header, CAST(t.pos AS BIGINT) AS record_no,
+         list_transform(regexp_extract_all(',' || t.rec, '{_FIELD_RE}', 1), lambda x: {_unquote('x')}) AS fields
+  FROM files f, LATERAL (SELECT unnest(f.recs[2:]) AS rec, generate_subscripts(f.recs[2:], 1) AS pos) t),
+raw_drops AS (
+  SELECT (r.file_rank << 32) + d.record_no AS src_row,
+         {", ".join(f"CASE WHEN list_position(d.header, '{h}') > 0 THEN d.fields[list_position(d.header, '{h}')] END AS {c}" for h, c in zip(_HEADERS, _SOURCE))},
+         'run' AS extracted_at, d.file_name AS source_file
+  FROM drop_rows d JOIN (SELECT file_name, row_number() OVER (ORDER BY file_name) AS file_rank FROM csv_drops) r
+    USING (file_name))"""
+
+_EXPECTED = "[" + ", ".join("'" + h + "'" for h in _HEADERS) + "]"
+
+DROP_FILE_CHECKS = f"""WITH {_PARSED.strip()}
+SELECT f.file_name, CAST(len(f.recs) - 1 AS BIGINT) AS n_records,
+       len(list_filter({_EXPECTED}, lambda h: NOT list_contains(f.header, h))) = 0
+         AND len(list_filter(f.header, lambda h: NOT list_contains({_EXPECTED}, h))) = 0
+         AND len(list_distinct(f.header)) = len(f.header) AS header_ok,
+       list_sort(list_filter({_EXPECTED}, lambda h: NOT list_contains(f.header, h))) AS missing_headers,
+       list_sort(list_distinct(list_filter(f.header, lambda h: NOT list_contains({_EXPECTED}, h)))) AS unexpected_headers,
+       EXISTS (SELECT 1 FROM csv_drops o WHERE o.body = f.body
+               AND (o.delivered_at < f.delivered_at OR (o.delivered_at = f.delivered_at AND o.file_name < f.file_name)))
+         AS is_resend
+FROM files f"""
+
+_PROCESSED_FROM_DROPS = _PROCESSED_TEMPLATE.replace("__SOURCE__", "raw_drops")
+
+_PUBLISHED_COUNTS = """
+SELECT 'stg_repos' AS table_name, count(*) AS row_count FROM processed
+UNION ALL SELECT 'int_language_stats', count(DISTINCT language) FROM processed
+UNION ALL SELECT 'int_domain_language', count(*) FROM (SELECT DISTINCT domain, language FROM processed)
+UNION ALL SELECT 'mart_kpis', 1
+UNION ALL SELECT 'mart_domain', count(DISTINCT domain) FROM processed
+UNION ALL SELECT 'mart_language', count(DISTINCT language) FROM processed
+UNION ALL SELECT 'mart_owner_type', count(DISTINCT owner_type) FROM processed
+UNION ALL SELECT 'mart_license', least(20, count(DISTINCT license)) FROM processed
+UNION ALL SELECT 'mart_star_tier', count(DISTINCT star_tier) FROM processed
+UNION ALL SELECT 'mart_creation_trend', count(*) FROM (SELECT DISTINCT created_year, created_quarter FROM processed
+                                                     WHERE created_at IS NOT NULL)
+UNION ALL SELECT 'mart_activity_by_domain', count(DISTINCT domain) FROM processed
+UNION ALL SELECT 'mart_domain_language_matrix', count(DISTINCT domain) FROM processed
+UNION ALL SELECT 'mart_top_repos', least(200, count(*)) FROM processed
+UNION ALL SELECT 'mart_engagement', count(DISTINCT domain) FROM processed
+UNION ALL SELECT 'mart_topics_frequency', least(100, (SELECT count(DISTINCT t) FROM (SELECT unnest(topics_list) AS t FROM processed)))
+UNION ALL SELECT 'mart_default_branch', least(10, count(DISTINCT default_branch)) FROM processed"""
+
+_LAYER = """CASE WHEN table_name = 'raw_repos' THEN 'raw' WHEN table_name = 'processed_repos' THEN 'processed'
+            WHEN table_name = 'stg_repos' THEN 'staging' WHEN table_name LIKE 'int_%' THEN 'intermediate'
+            ELSE 'mart' END"""
+
+LOAD_STAGE = f"WITH {_PARSED.strip()},{_PROCESSED_FROM_DROPS}\n{_PUBLISHED_COUNTS}"
+
+REFRESH_ALL_LAYERS = f"""WITH {_PARSED.strip()},{_PROCESSED_FROM_DROPS},
+counts AS (
+  SELECT 'raw_repos' AS table_name, count(*) AS row_count FROM raw_drops
+  UNION ALL SELECT 'processed_repos', count(*) FROM processed
+  UNION ALL {_PUBLISHED_COUNTS.strip()}
+)
+SELECT {_LAYER} AS layer, table_name, row_count FROM counts"""
+
+RESTART_AFTER_STOP = REFRESH_ALL_LAYERS

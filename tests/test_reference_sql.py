@@ -97,6 +97,9 @@ CASES = {
     "fact_with_dimensions": (jobs.fact_with_dimensions, R.FACT_WITH_DIMENSIONS),
     "export_csv_layers": (jobs.export_csv_layers, R.EXPORT_CSV_LAYERS),
     "stream_domain_repo_counts": (None, R.STREAM_DOMAIN_REPO_COUNTS),
+    "drop_file_checks": (jobs.drop_file_checks, R.DROP_FILE_CHECKS),
+    "load_stage": (jobs.load_stage_job, R.LOAD_STAGE),
+    "refresh_all_layers": (jobs.refresh_all_layers_job, R.REFRESH_ALL_LAYERS),
 }
 
 
