@@ -247,17 +247,28 @@ def topic_occurrences(df: DataFrame) -> DataFrame:
 def topic_frequency(df: DataFrame, k: int, count_name: str = "frequency") -> DataFrame:
     """The ``k`` most frequent topics (repeats within a list count), ties by first appearance.
 
-    Counting is a grouped ``count`` combined map-side, so a very common
-    topic costs one partial row per map task.
+    Each list is first reduced in place to its distinct topics, in order of
+    first appearance, with their number of occurrences, so (row, topic) is
+    unique.  The global aggregate is then a sum, a ``min`` of the row and a
+    ``min_by`` of the position at that row: fixed-width buffers that Spark
+    combines map-side in a hash aggregate, so a very common topic costs one
+    partial row per map task.
     """
-    occ = topic_occurrences(df)
-    counts = occ.groupBy("topic").agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.min(F.struct("src_row", "pos")).alias("__first"),
+    distinct = df.select(
+        "src_row",
+        F.posexplode(F.array_distinct("topics_list")).alias("pos", "topic"),
+        "topics_list",
+    ).select("src_row", "pos", "topic",
+             F.size(F.filter("topics_list", lambda t: t == F.col("topic"))).alias("n"))
+    counts = distinct.groupBy("topic").agg(
+        F.sum("n").cast("bigint").alias(count_name),
+        F.min("src_row").alias("__first_row"),
+        F.min_by("pos", "src_row").alias("__first_pos"),
     )
-    top = counts.orderBy(F.desc(count_name), "__first").limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc(count_name), "__first"))
-    return top.withColumn("rank", rank).drop("__first")
+    order = [F.desc(count_name), F.col("__first_row"), F.col("__first_pos")]
+    top = counts.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order))
+    return top.withColumn("rank", rank).drop("__first_row", "__first_pos")
 
 
 def mart_topics_frequency(df: DataFrame, k: int = TOPICS_TOP) -> DataFrame:
