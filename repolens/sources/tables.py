@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 
 
 def table_path(root: str, name: str) -> str:
@@ -22,8 +23,10 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when a complete table is stored (Spark writes ``_SUCCESS`` last)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name) + "/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    """True when a complete table is stored: Spark writes the ``_SUCCESS`` marker
+    only after every task of the write has committed."""
+    try:
+        spark.read.text(f"{table_path(root, name)}/_SUCCESS").limit(1).collect()
+    except AnalysisException:
+        return False
+    return True
