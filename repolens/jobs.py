@@ -85,7 +85,7 @@ def stg_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def int_language_stats(spark, data_dir):
-    return marts.int_language_stats(_processed(spark, data_dir))
+    return marts.int_language_stats(_processed_shared(spark, data_dir))
 
 
 def int_domain_language(spark, data_dir):
@@ -93,7 +93,7 @@ def int_domain_language(spark, data_dir):
 
 
 def mart_kpis(spark, data_dir):
-    return marts.mart_kpis(_processed(spark, data_dir))
+    return marts.mart_kpis(_processed_shared(spark, data_dir))
 
 
 def mart_domain(spark, data_dir):
@@ -101,7 +101,7 @@ def mart_domain(spark, data_dir):
 
 
 def mart_language(spark, data_dir):
-    return marts.mart_language(_processed(spark, data_dir))
+    return marts.mart_language(_processed_shared(spark, data_dir))
 
 
 def mart_owner_type(spark, data_dir):
@@ -269,7 +269,7 @@ def domain_language_stars_long(spark, data_dir):
 # ---- report measures and the star schema ------------------------------------
 
 def base_measures_by_domain(spark, data_dir):
-    return measures.base_measures(_staging(spark, data_dir))
+    return measures.base_measures(marts.stg_repos(_processed_shared(spark, data_dir)))
 
 
 def activity_measures_by_domain(spark, data_dir):

@@ -115,15 +115,26 @@ def ownership_flags(df: DataFrame) -> DataFrame:
 def score_caps(df: DataFrame) -> DataFrame:
     """One row: exact 99th percentiles of stars and forks and the largest topic count (1 if 0).
 
-    ``percentile`` interpolates linearly between order statistics; its
-    buffer holds one counter per distinct value, which stays small for
-    integer counts.
+    The percentiles interpolate linearly between order statistics.  They
+    are taken over a histogram of (measure, value) counts built with a
+    distributed aggregation, so the single final step sees each distinct
+    value once instead of every task's map of values.
     """
-    return df.agg(
-        F.percentile(F.col("stars").cast("double"), CAP_QUANTILE).alias("p99_stars"),
-        F.percentile(F.col("forks").cast("double"), CAP_QUANTILE).alias("p99_forks"),
-        F.max("topics_count").alias("__max_topics"),
-    ).select(
+    pairs = F.array(
+        F.struct(F.lit(0).alias("k"), F.col("stars").alias("v")),
+        F.struct(F.lit(1).alias("k"), F.col("forks").alias("v")),
+        F.struct(F.lit(2).alias("k"), F.col("topics_count").cast("bigint").alias("v")),
+    )
+    hist = (df.select(F.explode(pairs).alias("p"))
+              .groupBy(F.col("p.k").alias("k"), F.col("p.v").alias("v"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    k, v, n = F.col("k"), F.col("v"), F.col("n")
+    caps = hist.agg(
+        F.percentile(F.when(k == 0, v.cast("double")), F.lit(CAP_QUANTILE), n).alias("p99_stars"),
+        F.percentile(F.when(k == 1, v.cast("double")), F.lit(CAP_QUANTILE), n).alias("p99_forks"),
+        F.max(F.when(k == 2, v)).cast("int").alias("__max_topics"),
+    )
+    return caps.select(
         "p99_stars", "p99_forks",
         F.when(F.col("__max_topics") == 0, F.lit(1)).otherwise(F.col("__max_topics")).alias("max_topics"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.functions import rnd, round_ratio
-from repolens.operators.metrics import mean_rounded, median_rounded, nb_repos, share_rounded, total
+from repolens.operators.metrics import mean_rounded, nb_repos, share_rounded, total, with_median
 from repolens.schema import STAGING_COLUMNS
 
 # Limits of the top-k marts.
@@ -32,18 +32,20 @@ def stg_repos(processed: DataFrame) -> DataFrame:
 
 def int_language_stats(df: DataFrame) -> DataFrame:
     """Per language: counts, sums, mean and median stars, mean ratios, age, activity, topics, score."""
-    return (df.groupBy("language")
-              .agg(nb_repos().alias("nb_repos"),
-                   total("stars").alias("total_stars"),
-                   total("forks").alias("total_forks"),
-                   mean_rounded("stars", 2).alias("avg_stars"),
-                   median_rounded("stars", 2).alias("median_stars"),
-                   mean_rounded("fork_ratio", 2).alias("avg_fork_ratio"),
-                   mean_rounded("age_years", 2).alias("avg_age_years"),
-                   share_rounded("is_active", 2).alias("pct_active"),
-                   mean_rounded("topics_count", 2).alias("avg_topics"),
-                   mean_rounded("popularity_score", 2).alias("avg_score"))
-              .orderBy(F.desc("total_stars"), "language"))
+    agg = (df.groupBy("language")
+             .agg(nb_repos().alias("nb_repos"),
+                  total("stars").alias("total_stars"),
+                  total("forks").alias("total_forks"),
+                  mean_rounded("stars", 2).alias("avg_stars"),
+                  mean_rounded("fork_ratio", 2).alias("avg_fork_ratio"),
+                  mean_rounded("age_years", 2).alias("avg_age_years"),
+                  share_rounded("is_active", 2).alias("pct_active"),
+                  mean_rounded("topics_count", 2).alias("avg_topics"),
+                  mean_rounded("popularity_score", 2).alias("avg_score")))
+    return (with_median(agg, df, ["language"], "stars", "median_stars", 2)
+            .select("language", "nb_repos", "total_stars", "total_forks", "avg_stars", "median_stars",
+                    "avg_fork_ratio", "avg_age_years", "pct_active", "avg_topics", "avg_score")
+            .orderBy(F.desc("total_stars"), "language"))
 
 
 def int_domain_language(df: DataFrame) -> DataFrame:
@@ -55,12 +57,11 @@ def int_domain_language(df: DataFrame) -> DataFrame:
 
 def mart_kpis(df: DataFrame) -> DataFrame:
     """One row of headline figures; with no rows, counts and sums are 0 and the rest NULL."""
-    return df.agg(
+    agg = df.agg(
         F.count(F.lit(1)).alias("total_repos"),
         total("stars").alias("total_stars"),
         total("forks").alias("total_forks"),
         mean_rounded("stars", 0).alias("avg_stars"),
-        median_rounded("stars", 0).alias("median_stars"),
         F.max("stars").alias("max_stars"),
         mean_rounded("age_years", 1).alias("avg_age_years"),
         share_rounded("is_active", 1, 100).alias("pct_active_repos"),
@@ -72,6 +73,10 @@ def mart_kpis(df: DataFrame) -> DataFrame:
         F.count_distinct("domain").alias("unique_domains"),
         mean_rounded("popularity_score", 1).alias("avg_popularity_score"),
     )
+    return with_median(agg, df, [], "stars", "median_stars", 0).select(
+        "total_repos", "total_stars", "total_forks", "avg_stars", "median_stars", "max_stars", "avg_age_years",
+        "pct_active_repos", "pct_org_repos", "pct_with_license", "avg_fork_ratio", "total_open_issues",
+        "unique_languages", "unique_domains", "avg_popularity_score")
 
 
 def share_of_total(df: DataFrame, col: str, digits: int = 2) -> DataFrame:
@@ -105,16 +110,18 @@ def mart_domain(df: DataFrame) -> DataFrame:
 
 def mart_language(df: DataFrame) -> DataFrame:
     """Per language (Unknown and empty text included): counts, stars, median, forks, ratio, activity, score."""
-    return (df.groupBy("language")
-              .agg(nb_repos().alias("nb_repos"),
-                   total("stars").alias("total_stars"),
-                   mean_rounded("stars", 2).alias("avg_stars"),
-                   median_rounded("stars", 2).alias("median_stars"),
-                   mean_rounded("forks", 2).alias("avg_forks"),
-                   mean_rounded("fork_ratio", 2).alias("avg_fork_ratio"),
-                   share_rounded("is_active", 2).alias("pct_active"),
-                   mean_rounded("popularity_score", 2).alias("avg_score"))
-              .orderBy(F.desc("nb_repos"), "language"))
+    agg = (df.groupBy("language")
+             .agg(nb_repos().alias("nb_repos"),
+                  total("stars").alias("total_stars"),
+                  mean_rounded("stars", 2).alias("avg_stars"),
+                  mean_rounded("forks", 2).alias("avg_forks"),
+                  mean_rounded("fork_ratio", 2).alias("avg_fork_ratio"),
+                  share_rounded("is_active", 2).alias("pct_active"),
+                  mean_rounded("popularity_score", 2).alias("avg_score")))
+    return (with_median(agg, df, ["language"], "stars", "median_stars", 2)
+            .select("language", "nb_repos", "total_stars", "avg_stars", "median_stars", "avg_forks",
+                    "avg_fork_ratio", "pct_active", "avg_score")
+            .orderBy(F.desc("nb_repos"), "language"))
 
 
 def mart_owner_type(df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from repolens.functions import exact_mean
 from repolens.operators import marts
-from repolens.operators.metrics import FEATURE_SCALE, share_pct
+from repolens.operators.metrics import FEATURE_SCALE, share_pct, with_median
 
 # Factors whose values the key-influencer analysis compares.
 INFLUENCE_FACTORS = (
@@ -31,11 +31,11 @@ def _mean_of(col: str) -> Column:
 
 
 def base_measure_columns() -> list[Column]:
+    """Base measures except the median, which needs its own two-step plan."""
     return [
         F.count(F.lit(1)).alias("total_repos"),
         F.sum("stars").alias("total_stars"),
         F.avg("stars").alias("avg_stars"),
-        F.percentile(F.col("stars").cast("double"), 0.5).alias("median_stars"),
         _mean_of("fork_ratio").alias("avg_fork_ratio"),
         _mean_of("popularity_score").alias("avg_popularity_score"),
     ]
@@ -63,7 +63,9 @@ def ownership_measure_columns() -> list[Column]:
 
 def base_measures(df: DataFrame, by: Sequence[str] = ("domain",)) -> DataFrame:
     """Total repos and stars, mean and median stars, mean fork ratio and score per group."""
-    return df.groupBy(*by).agg(*base_measure_columns())
+    agg = df.groupBy(*by).agg(*base_measure_columns())
+    return with_median(agg, df, list(by), "stars", "median_stars").select(
+        *by, "total_repos", "total_stars", "avg_stars", "median_stars", "avg_fork_ratio", "avg_popularity_score")
 
 
 def activity_measures(df: DataFrame, by: Sequence[str] = ("domain",)) -> DataFrame:

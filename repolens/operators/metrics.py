@@ -7,7 +7,9 @@ from integer-scaled sums, so results do not depend on summation order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.functions import exact_mean_rounded, rnd, round_ratio
@@ -38,9 +40,35 @@ def share_rounded(flag: str, digits: int, times: int = 1) -> Column:
     return round_ratio(F.count_if(F.col(flag)) * F.lit(times), F.count(F.lit(1)), digits)
 
 
-def median_rounded(col: str, digits: int) -> Column:
-    """Exact median (mean of the two middle values for an even count), rounded."""
-    return rnd(F.percentile(F.col(col).cast("double"), 0.5), digits)
+def exact_quantiles(df: DataFrame, keys: Sequence[str], col: str, quantiles: dict[str, float],
+                    digits: int | None = None) -> DataFrame:
+    """Exact quantiles of ``col`` per group, linearly interpolated between order statistics.
+
+    Computed in two steps: a histogram of (group, value) counts, hash
+    partitioned on both so that a group holding a large share of the rows
+    spreads over many reducers, then ``percentile`` with the counts as
+    frequencies over that histogram.  A single ``percentile`` would ship
+    every task's map of distinct values for a group to one reducer.
+    """
+    hist = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("__n"))
+    outs = []
+    for name, q in quantiles.items():
+        v = F.percentile(F.col(col).cast("double"), F.lit(q), F.col("__n"))
+        outs.append((rnd(v, digits) if digits is not None else v).alias(name))
+    return hist.groupBy(*keys).agg(*outs)
+
+
+def with_median(agg: DataFrame, df: DataFrame, keys: Sequence[str], col: str, name: str,
+                digits: int | None = None) -> DataFrame:
+    """Attach the exact median of ``col`` per group of ``keys`` to an aggregated table."""
+    med = exact_quantiles(df, keys, col, {name: 0.5}, digits)
+    if not keys:
+        return agg.withColumn(name, med.select(name).scalar())
+    cond = None
+    for k in keys:
+        e = agg[k].eqNullSafe(med[k])
+        cond = e if cond is None else cond & e
+    return agg.join(med, cond, "left").select(agg["*"], med[name])
 
 
 def share_pct(flag: Column) -> Column:
