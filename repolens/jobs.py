@@ -281,7 +281,7 @@ def ownership_measures_by_domain(spark, data_dir):
 
 
 def star_decomposition(spark, data_dir):
-    return measures.star_decomposition(_staging(spark, data_dir))
+    return measures.star_decomposition(marts.stg_repos(_processed_shared(spark, data_dir)))
 
 
 def key_influencers(spark, data_dir):
@@ -297,11 +297,11 @@ def domain_rank(spark, data_dir):
 
 
 def top_n_dense(spark, data_dir):
-    return measures.top_n_dense(_staging(spark, data_dir))
+    return measures.top_n_dense(marts.stg_repos(_processed_shared(spark, data_dir)))
 
 
 def yoy_growth(spark, data_dir):
-    return measures.yoy_growth(_staging(spark, data_dir))
+    return measures.yoy_growth(marts.stg_repos(_processed_shared(spark, data_dir)))
 
 
 def cumulative_repos(spark, data_dir):
@@ -336,11 +336,11 @@ def slice_detail_rows(spark, data_dir):
 
 
 def slice_measures(spark, data_dir):
-    return slicing.slice_measures(_staging(spark, data_dir), _views(spark, data_dir))
+    return slicing.slice_measures(marts.stg_repos(_processed_shared(spark, data_dir)), _views(spark, data_dir))
 
 
 def slice_yoy_growth(spark, data_dir):
-    return slicing.slice_yoy_growth(_staging(spark, data_dir), _views(spark, data_dir))
+    return slicing.slice_yoy_growth(marts.stg_repos(_processed_shared(spark, data_dir)), _views(spark, data_dir))
 
 
 # ---- approximate statistics ---------------------------------------------------

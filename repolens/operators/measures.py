@@ -81,13 +81,20 @@ def ownership_measures(df: DataFrame, by: Sequence[str] = ("domain",)) -> DataFr
 def star_decomposition(df: DataFrame) -> DataFrame:
     """Drill-down tree of stars: total, domain, (domain, language), repository.
 
-    One ``rollup`` with partial aggregation; ``grouping_id`` tells the levels apart.
+    The three upper levels come from one ``rollup`` over (domain, language),
+    whose output is small; ``grouping_id`` tells them apart.  Repositories
+    are unique in the staging table, so the leaf level is the rows
+    themselves and is appended without an aggregation or a shuffle.
     """
     gid = F.col("__gid")
-    level = (F.when(gid == 7, 0).when(gid == 3, 1).when(gid == 1, 2).otherwise(3)).cast("int")
-    return (df.rollup("domain", "language", "full_name")
-              .agg(F.sum("stars").alias("total_stars"), F.grouping_id().alias("__gid"))
-              .select(level.alias("level"), "domain", "language", "full_name", "total_stars"))
+    level = F.when(gid == 3, 0).when(gid == 1, 1).otherwise(2).cast("int")
+    upper = (df.rollup("domain", "language")
+               .agg(F.sum("stars").alias("total_stars"), F.grouping_id().alias("__gid"))
+               .select(level.alias("level"), "domain", "language",
+                       F.lit(None).cast("string").alias("full_name"), "total_stars"))
+    leaves = df.select(F.lit(3).alias("level"), "domain", "language", "full_name",
+                       F.col("stars").alias("total_stars"))
+    return upper.unionByName(leaves)
 
 
 def key_influencers(df: DataFrame, factors: Sequence[str] = INFLUENCE_FACTORS) -> DataFrame:
