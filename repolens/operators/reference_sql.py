@@ -367,7 +367,7 @@ WHERE dense_rank <= 10""")
 
 YOY_GROWTH = with_processed("""
 SELECT c.created_year, c.nb_repos, coalesce(p.nb_repos, 0) AS prev_nb_repos,
-       CASE WHEN coalesce(p.nb_repos, 0) <> 0 THEN (c.nb_repos - p.nb_repos) * 100e0 / p.nb_repos END AS yoy_pct
+       CASE WHEN coalesce(p.nb_repos, 0) <> 0 THEN CAST(c.nb_repos - p.nb_repos AS DOUBLE) / p.nb_repos * 100e0 END AS yoy_pct
 FROM (SELECT created_year, count(*) AS nb_repos FROM processed WHERE created_year IS NOT NULL GROUP BY created_year) c
 LEFT JOIN (SELECT created_year, count(*) AS nb_repos FROM processed WHERE created_year IS NOT NULL GROUP BY created_year) p
   ON p.created_year = c.created_year - 1""")
@@ -469,7 +469,7 @@ SLICE_DETAIL_ROWS = with_processed("SELECT filter_id, full_name FROM selected",
 
 SLICE_YOY_GROWTH = with_processed("""
 SELECT c.filter_id, c.created_year, c.nb_repos, coalesce(p.nb_repos, 0) AS prev_nb_repos,
-       CASE WHEN coalesce(p.nb_repos, 0) <> 0 THEN (c.nb_repos - p.nb_repos) * 100e0 / p.nb_repos END AS yoy_pct
+       CASE WHEN coalesce(p.nb_repos, 0) <> 0 THEN CAST(c.nb_repos - p.nb_repos AS DOUBLE) / p.nb_repos * 100e0 END AS yoy_pct
 FROM (SELECT filter_id, created_year, count(*) AS nb_repos FROM selected WHERE created_year IS NOT NULL
       GROUP BY filter_id, created_year) c
 LEFT JOIN (SELECT filter_id, created_year, count(*) AS nb_repos FROM selected WHERE created_year IS NOT NULL
