@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators import approx, cleaning, explore, features, influence, marts, measures, quality, slicing
+from repolens.operators import approx, cleaning, delivery, explore, features, influence, marts, measures, quality, slicing
 from repolens.plans import stages
 from repolens.session import prepare, scratch_dir
 from repolens.sources import export, extract
@@ -406,3 +406,20 @@ def export_csv_layers(spark, data_dir, root: str | None = None):
     back = export.read_exported(spark, f"{root}/csv/{stages.PROCESSED}")
     return back.select("full_name", *[F.coalesce(F.col(c), F.lit("")).alias(c)
                                       for c in ("created_at", "updated_at", "pushed_at", "topics_list")])
+
+
+# ---- delivery quality and ownership -----------------------------------------
+
+def late_delivery_batches(spark, data_dir):
+    """Delivered files whose extraction is older than an earlier file's."""
+    return delivery.late_delivery_batches(_raw(spark, data_dir))
+
+
+def duplicate_conflicts(spark, data_dir):
+    """Repositories delivered several times, with how much the copies disagree."""
+    return delivery.duplicate_conflicts(_raw(spark, data_dir))
+
+
+def owner_concentration(spark, data_dir):
+    """The owners holding most stars and their share of the catalogue."""
+    return delivery.owner_concentration(_processed_shared(spark, data_dir))

@@ -702,3 +702,25 @@ counts AS (
 SELECT {_LAYER} AS layer, table_name, row_count FROM counts"""
 
 RESTART_AFTER_STOP = REFRESH_ALL_LAYERS
+
+LATE_DELIVERY_BATCHES = """
+SELECT source_file, rows, first_src_row, last_src_row, extracted_at, newest_before,
+       coalesce(extracted_at < newest_before, false) AS is_late
+FROM (SELECT *, max(extracted_at) OVER (ORDER BY first_src_row ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  AS newest_before
+      FROM (SELECT source_file, count(*) AS rows, min(src_row) AS first_src_row, max(src_row) AS last_src_row,
+                   max(extracted_at) AS extracted_at
+            FROM repo_crawl GROUP BY source_file))"""
+
+DUPLICATE_CONFLICTS = with_processed(f"""
+SELECT full_name, count(*) AS copies, min(src_row) AS first_src_row, count(DISTINCT d) AS n_domains,
+       count(DISTINCT s) AS n_star_values, count(DISTINCT d) > 1 OR count(DISTINCT s) > 1 AS conflicting
+FROM (SELECT src_row, full_name, {_strip('domain')} AS d, CASE WHEN stars IS NOT NULL THEN {_count('stars')} END AS s
+      FROM norm WHERE full_name IS NOT NULL)
+GROUP BY full_name HAVING count(*) > 1""")
+
+OWNER_CONCENTRATION = with_processed("""
+SELECT CAST(rank() OVER (ORDER BY total_stars DESC) AS INTEGER) AS rank, owner_login, nb_repos, total_stars, nb_domains,
+       total_stars * 100e0 / (SELECT sum(stars) FROM processed) AS stars_share_pct
+FROM (SELECT owner_login, count(*) AS nb_repos, sum(stars) AS total_stars, count(DISTINCT domain) AS nb_domains
+      FROM processed WHERE owner_login IS NOT NULL GROUP BY owner_login ORDER BY total_stars DESC, owner_login LIMIT 20)""")

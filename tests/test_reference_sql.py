@@ -100,6 +100,9 @@ CASES = {
     "drop_file_checks": (jobs.drop_file_checks, R.DROP_FILE_CHECKS),
     "load_stage": (jobs.load_stage_job, R.LOAD_STAGE),
     "refresh_all_layers": (jobs.refresh_all_layers_job, R.REFRESH_ALL_LAYERS),
+    "late_delivery_batches": (jobs.late_delivery_batches, R.LATE_DELIVERY_BATCHES),
+    "duplicate_conflicts": (jobs.duplicate_conflicts, R.DUPLICATE_CONFLICTS),
+    "owner_concentration": (jobs.owner_concentration, R.OWNER_CONCENTRATION),
 }
 
 
