@@ -230,6 +230,8 @@ def mart_domain_language_matrix(df: DataFrame, languages: list[str] | None = Non
     only in case.
     """
     values = languages if languages is not None else pivot_values(df, "language")
+    if not values:
+        return df.select("domain").distinct().orderBy("domain")
     cells = [F.coalesce(F.sum(F.when(F.col("language") == F.lit(v), F.col("stars"))),
                         F.lit(0).cast("bigint")).alias(name)
              for v, name in zip(values, pivot_column_names(values))]

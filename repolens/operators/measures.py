@@ -203,9 +203,15 @@ def fact_with_dimensions(processed: DataFrame) -> DataFrame:
                       "license_repos_share_pct", "star_tier_avg_stars", "trend_label")
 
 
+def dimension_filter(fact: DataFrame, dim: DataFrame, keys: Sequence[str], predicate: Column) -> DataFrame:
+    """Fact rows whose keys match a dimension row selected by ``predicate`` (the filter
+    flows one way, from dimension to fact; no dimension column is added and no fact
+    row repeats)."""
+    return fact.join(dim.filter(predicate).select(*keys).distinct(), list(keys), "left_semi")
+
+
 def repos_in_top_domains(processed: DataFrame, n: int = 3) -> DataFrame:
     """Staging rows whose domain ranks in the top ``n`` by stars (a one-way dimension filter)."""
-    selected = domain_rank(processed).filter(F.col("rank") <= n).select("domain")
-    return (marts.stg_repos(processed)
-            .join(selected, "domain", "left_semi")
+    stg = marts.stg_repos(processed)
+    return (dimension_filter(stg, domain_rank(processed), ["domain"], F.col("rank") <= n)
             .select("full_name", "domain", "stars"))

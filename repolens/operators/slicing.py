@@ -56,6 +56,30 @@ def view_predicate() -> Column:
             & (F.col("v_stale").isNull() | (F.col("is_stale") == F.col("v_stale"))))
 
 
+def slice_repos(df: DataFrame, domains=None, languages=None, star_tiers=None, owner_types=None,
+                year_from: int | None = None, year_to: int | None = None,
+                active: bool | None = None, stale: bool | None = None) -> DataFrame:
+    """Rows selected by one set of slicer values, with the same rules as a saved view:
+    an empty or missing list places no condition, years are inclusive and a
+    missing bound is open, and a toggle left as ``None`` accepts both values."""
+    cond = F.lit(True)
+    for col, values in (("domain", domains), ("language", languages), ("star_tier", star_tiers),
+                        ("owner_type", owner_types)):
+        kept = [v for v in (values or []) if v is not None]
+        if kept:
+            cond = cond & F.col(col).isin(kept)
+    year = F.col("created_year")
+    if year_from is not None:
+        cond = cond & F.coalesce(year >= year_from, F.lit(False))
+    if year_to is not None:
+        cond = cond & F.coalesce(year <= year_to, F.lit(False))
+    if active is not None:
+        cond = cond & (F.col("is_active") == F.lit(active))
+    if stale is not None:
+        cond = cond & (F.col("is_stale") == F.lit(stale))
+    return df.filter(cond)
+
+
 def _views_side(views: DataFrame) -> DataFrame:
     prepared = prepare_views(views)
     n = views.count()

@@ -71,8 +71,9 @@ def load_stage(spark: SparkSession, root: str, csv_root: str | None = None) -> D
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Layer, name and stored row count of every table of a refresh."""
-    rows = [(layer, name, _count(spark, root, name)) for layer, name in LAYERS]
+    """Layer, name and stored row count of every stored table of a refresh."""
+    rows = [(layer, name, _count(spark, root, name)) for layer, name in LAYERS
+            if table_exists(spark, root, name)]
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
@@ -120,3 +121,28 @@ def rejected_table(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine table written beside the processed table."""
     return read_table(spark, root, REJECTED).select("src_row", "full_name", "reason")
 
+
+
+STAGES = ("extract", "transform", "load")
+
+
+def run_pipeline(spark: SparkSession, source: str | list[str], root: str, as_of: str | None = None,
+                 stages: tuple[str, ...] = STAGES, csv_root: str | None = None) -> DataFrame:
+    """Run the chosen stages in order from CSV files at ``source`` into tables under ``root``.
+
+    A stage left out is expected to find its input already stored, so
+    ``stages=("load",)`` republishes from the stored processed table.
+    Returns the manifest of the stored tables.
+    """
+    from repolens.sources.csv_files import listing_files
+
+    unknown = set(stages) - set(STAGES)
+    if unknown:
+        raise ValueError(f"unknown stages: {sorted(unknown)}")
+    if "extract" in stages:
+        extract_stage(spark, listing_files(spark, source), root)
+    if "transform" in stages:
+        transform_stage(spark, root, as_of)
+    if "load" in stages:
+        load_stage(spark, root, csv_root)
+    return manifest(spark, root)

@@ -164,3 +164,12 @@ def test_leaderboard_groups(spark):
 def test_no_python_in_plans(five):
     plan = five.transform(marts.mart_domain)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_slice_repos_parameters(five):
+    from repolens.operators.slicing import slice_repos
+    assert slice_repos(five, domains=["Machine Learning"]).count() == 2
+    assert slice_repos(five, domains=[], languages=[None]).count() == 4
+    assert slice_repos(five, year_from=2014, year_to=2015).count() == 1
+    assert slice_repos(five, year_from=2016, year_to=2013).count() == 0
+    assert slice_repos(five, active=False, stale=True).count() == 1

@@ -95,3 +95,36 @@ def test_export_round_trip(spark, scratch):
     assert back["o/a"].description == 'quote " and, comma\nline'
     assert back["o/a"].topics_list == "x,y"
     assert back["o/a"].created_at == "2015-11-07 01:19:20+00:00"
+
+
+def test_read_listing_csv_files(spark, scratch):
+    # Made-up delivery files: a BOM and CRLF in one, another column order in the other.
+    header = list(HEADER_TO_COLUMN)
+    a = "﻿" + ",".join(header) + "\r\n" + ",".join(["Go", "r1", "o/r1", '"multi\r\nline, ""q"""'] + ["1"] * 17) + "\r\n"
+    rev = list(reversed(header))
+    b = ",".join(rev) + "\n" + ",".join(list(reversed(["Rust", "r2", "o/r2", "d"] + ["2"] * 17))) + "\n\n"
+    os.makedirs(f"{scratch}/in")
+    for name, body in (("b.csv", b), ("a.csv", a)):
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+    from repolens.sources.csv_files import read_listing_csv
+    rows = read_listing_csv(spark, f"{scratch}/in").orderBy("src_row").collect()
+    assert [(r.source_file, r.domain, r.full_name) for r in rows] == [("a.csv", "Go", "o/r1"), ("b.csv", "Rust", "o/r2")]
+    assert rows[0].description == 'multi\r\nline, "q"'
+
+
+def test_run_pipeline_from_files(spark, scratch):
+    from repolens.plans.stages import run_pipeline
+    header = ",".join(HEADER_TO_COLUMN)
+    body = header + "\n" + "\n".join(
+        ",".join(["Go", f"r{i}", f"o/r{i}", "d", "Go", str(100 * i), str(i), "1", "1", "True", "False", "True",
+                  "10", "2020-01-01T00:00:00Z", "2026-03-01T00:00:00Z", "2026-03-01T00:00:00Z", "main", "o",
+                  "Organization", "MIT", "a,b"]) for i in range(1, 6)) + "\n"
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/drop.csv", "w", encoding="utf-8") as fh:
+        fh.write(body)
+    first = {r.table_name: r.row_count for r in run_pipeline(spark, f"{scratch}/in", f"{scratch}/t").collect()}
+    assert first["raw_repos"] == 5 and first["processed_repos"] == 5 and first["mart_kpis"] == 1
+    again = {r.table_name: r.row_count for r in
+             run_pipeline(spark, f"{scratch}/in", f"{scratch}/t", stages=("load",)).collect()}
+    assert again == first
