@@ -156,24 +156,29 @@ def slice_measures(stg: DataFrame, views: DataFrame) -> DataFrame:
     (``total_repos`` 0, other measures NULL).
     """
     cells = _cells(stg)
-    matched = cells.join(_views_side(views), view_predicate(), "inner")
+    matched = cells.join(_views_side(views), view_predicate(), "inner").withColumn("group_value", _group_value())
+    partial_cols = ["n", "fr_sum", "fr_n", "ps_sum", "ps_n", "recent_n", "org_n", "lic_n"]
+    # First combine per (view, group, stars): this shuffle is keyed by the star value too, so a
+    # view that selects most of the catalogue spreads over many reducers, and the median below
+    # sees each distinct star value of a group once.
+    by_stars = (matched.groupBy("filter_id", "group_value", "stars")
+                       .agg(*[F.sum(c).alias(c) for c in partial_cols],
+                            F.sum(F.col("is_active").cast("long") * F.col("n")).alias("active_n"),
+                            F.sum(F.col("is_stale").cast("long") * F.col("n")).alias("stale_n")))
     n = F.sum("n")
 
     def pct(col: str) -> Column:
         return F.sum(col).cast("double") * F.lit(100.0) / n.cast("double")
 
-    measures = (matched.withColumn("group_value", _group_value())
-                .groupBy("filter_id", "group_value")
+    measures = (by_stars.groupBy("filter_id", "group_value")
                 .agg(n.alias("total_repos"),
                      F.sum(F.col("stars") * F.col("n")).alias("total_stars"),
                      (F.sum(F.col("stars") * F.col("n")).cast("double") / n.cast("double")).alias("avg_stars"),
                      F.percentile(F.col("stars").cast("double"), F.lit(0.5), F.col("n")).alias("median_stars"),
                      _scaled_mean("fr_sum", "fr_n", 4).alias("avg_fork_ratio"),
                      _scaled_mean("ps_sum", "ps_n", 1).alias("avg_popularity_score"),
-                     (F.sum(F.col("is_active").cast("long") * F.col("n")).cast("double") * F.lit(100.0)
-                      / n.cast("double")).alias("pct_active"),
-                     (F.sum(F.col("is_stale").cast("long") * F.col("n")).cast("double") * F.lit(100.0)
-                      / n.cast("double")).alias("pct_stale"),
+                     pct("active_n").alias("pct_active"),
+                     pct("stale_n").alias("pct_stale"),
                      pct("recent_n").alias("pct_recently_updated"),
                      pct("org_n").alias("pct_org"),
                      pct("lic_n").alias("pct_with_license")))
