@@ -24,6 +24,7 @@ def lenient_integer(c: Column) -> Column:
 
     Outer whitespace is ignored; decimals and exponents are allowed
     (``'12.9'`` gives 12, ``'1.5e3'`` gives 1500, ``'-0.5'`` gives 0).
+    A number outside the 64-bit range counts as junk.
     Plain integers take the direct cast; only other text goes through the
     regular expressions (``coalesce`` stops at the first non-NULL value).
     """
