@@ -10,6 +10,7 @@ table then reads the same stored rows instead of re-running the cleaning.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from repolens.operators import cleaning, features, marts
 from repolens.session import prepare
 from repolens.sources.export import export_csv
 from repolens.sources.extract import raw_from_drops
-from repolens.sources.tables import read_table, table_exists, write_table
+from repolens.sources.tables import read_table, table_exists, write_table, write_table_counted
 
 log = logging.getLogger("repolens.stages")
 
@@ -55,25 +56,43 @@ def transform_stage(spark: SparkSession, root: str, as_of: str | None = None) ->
     return stored
 
 
-def load_stage(spark: SparkSession, root: str, csv_root: str | None = None) -> DataFrame:
+# Independent published tables written at the same time; each is a separate Spark job.
+PARALLEL_WRITES = 4
+
+
+def load_stage(spark: SparkSession, root: str, csv_root: str | None = None,
+               parallel: int = PARALLEL_WRITES) -> DataFrame:
     """Publish the sixteen tables from the stored processed table, each replaced in full,
-    also as headered CSV; returns ``table_name`` and ``row_count`` per table."""
+    also as headered CSV; returns ``table_name`` and ``row_count`` per table.
+
+    Every table reads only the stored processed table, so the writes are
+    independent Spark jobs and are submitted a few at a time, which keeps
+    the cluster busy while small marts finish.  Row counts are observed
+    during the writes.
+    """
     prepare(spark)
     processed = read_table(spark, root, PROCESSED)
-    counts = []
-    for name, (_layer, build) in marts.PUBLISHED.items():
-        write_table(build(processed), root, name)
-        stored = read_table(spark, root, name)
+
+    def publish(item):
+        name, (_layer, build) = item
+        n = write_table_counted(build(processed), root, name)
         if csv_root:
-            export_csv(stored, f"{csv_root.rstrip('/')}/{name}")
-        counts.append((name, stored.count()))
+            export_csv(read_table(spark, root, name), f"{csv_root.rstrip('/')}/{name}")
+        return name, n
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(publish, marts.PUBLISHED.items()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def manifest(spark: SparkSession, root: str) -> DataFrame:
+def manifest(spark: SparkSession, root: str, parallel: int = PARALLEL_WRITES) -> DataFrame:
     """Layer, name and stored row count of every stored table of a refresh."""
-    rows = [(layer, name, _count(spark, root, name)) for layer, name in LAYERS
-            if table_exists(spark, root, name)]
+    def row(item):
+        layer, name = item
+        return (layer, name, _count(spark, root, name)) if table_exists(spark, root, name) else None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = [r for r in pool.map(row, LAYERS) if r is not None]
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 

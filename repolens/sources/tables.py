@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 
@@ -22,6 +23,17 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def write_table_counted(df: DataFrame, root: str, name: str) -> int:
+    """Replace a named table and return the number of rows written.
+
+    The count is observed while the rows are written (``DataFrame.observe``),
+    so the table is not read back to count it.
+    """
+    obs = Observation(f"rows_{name}")
+    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name)
+    return int(obs.get["rows"])
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """True when a complete table is stored: Spark writes the ``_SUCCESS`` marker
     only after every task of the write has committed."""
