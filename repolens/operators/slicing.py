@@ -122,11 +122,12 @@ def slice_detail_rows(stg: DataFrame, views: DataFrame, work_dir: str | None = N
 
 
 def _cells(stg: DataFrame) -> DataFrame:
-    """Repository rows combined by slicer attributes and star count, with the partial sums
-    every measure needs (exact decimal sums for the unrounded means)."""
+    """Repository rows combined by the slicer attributes, with the partial sums every
+    measure but the median needs (integer-scaled sums for the unrounded means)."""
     org = F.coalesce(F.lower(F.col("owner_type")) == "organization", F.lit(False))
-    return (stg.groupBy(*SLICER_ATTRIBUTES, "stars")
+    return (stg.groupBy(*SLICER_ATTRIBUTES)
                .agg(F.count(F.lit(1)).alias("n"),
+                    F.sum("stars").alias("stars_sum"),
                     scaled_sum(F.col("fork_ratio"), 4).alias("fr_sum"),
                     F.count("fork_ratio").alias("fr_n"),
                     scaled_sum(F.col("popularity_score"), 1).alias("ps_sum"),
@@ -136,6 +137,14 @@ def _cells(stg: DataFrame) -> DataFrame:
                     F.count_if(F.col("has_license")).alias("lic_n")))
 
 
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str], prefix: str):
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[f"{prefix}{c}"])
+        cond = e if cond is None else cond & e
+    return cond
+
+
 def _scaled_mean(total: str, count: str, scale: int) -> Column:
     n = F.sum(count)
     return F.when(n > 0, F.sum(total).cast("double") / (n.cast("double") * F.lit(float(10**scale))))
@@ -157,31 +166,37 @@ def slice_measures(stg: DataFrame, views: DataFrame) -> DataFrame:
     """
     cells = _cells(stg)
     matched = cells.join(_views_side(views), view_predicate(), "inner").withColumn("group_value", _group_value())
-    partial_cols = ["n", "fr_sum", "fr_n", "ps_sum", "ps_n", "recent_n", "org_n", "lic_n"]
-    # First combine per (view, group, stars): this shuffle is keyed by the star value too, so a
-    # view that selects most of the catalogue spreads over many reducers, and the median below
-    # sees each distinct star value of a group once.
-    by_stars = (matched.groupBy("filter_id", "group_value", "stars")
-                       .agg(*[F.sum(c).alias(c) for c in partial_cols],
-                            F.sum(F.col("is_active").cast("long") * F.col("n")).alias("active_n"),
-                            F.sum(F.col("is_stale").cast("long") * F.col("n")).alias("stale_n")))
     n = F.sum("n")
 
-    def pct(col: str) -> Column:
+    def pct(col: Column) -> Column:
         return F.sum(col).cast("double") * F.lit(100.0) / n.cast("double")
 
-    measures = (by_stars.groupBy("filter_id", "group_value")
-                .agg(n.alias("total_repos"),
-                     F.sum(F.col("stars") * F.col("n")).alias("total_stars"),
-                     (F.sum(F.col("stars") * F.col("n")).cast("double") / n.cast("double")).alias("avg_stars"),
-                     F.percentile(F.col("stars").cast("double"), F.lit(0.5), F.col("n")).alias("median_stars"),
-                     _scaled_mean("fr_sum", "fr_n", 4).alias("avg_fork_ratio"),
-                     _scaled_mean("ps_sum", "ps_n", 1).alias("avg_popularity_score"),
-                     pct("active_n").alias("pct_active"),
-                     pct("stale_n").alias("pct_stale"),
-                     pct("recent_n").alias("pct_recently_updated"),
-                     pct("org_n").alias("pct_org"),
-                     pct("lic_n").alias("pct_with_license")))
+    sums = (matched.groupBy("filter_id", "group_value")
+            .agg(n.alias("total_repos"),
+                 F.sum("stars_sum").alias("total_stars"),
+                 (F.sum("stars_sum").cast("double") / n.cast("double")).alias("avg_stars"),
+                 _scaled_mean("fr_sum", "fr_n", 4).alias("avg_fork_ratio"),
+                 _scaled_mean("ps_sum", "ps_n", 1).alias("avg_popularity_score"),
+                 pct(F.col("is_active").cast("long") * F.col("n")).alias("pct_active"),
+                 pct(F.col("is_stale").cast("long") * F.col("n")).alias("pct_stale"),
+                 pct(F.col("recent_n")).alias("pct_recently_updated"),
+                 pct(F.col("org_n")).alias("pct_org"),
+                 pct(F.col("lic_n")).alias("pct_with_license")))
+    # The median needs the star distribution: a (cell, stars) histogram joined on the cell key to
+    # the (cell, view, group) matches, then combined per (view, group, stars), a shuffle keyed by
+    # the star value too, so a view selecting most of the catalogue spreads over many reducers.
+    hist = stg.groupBy(*SLICER_ATTRIBUTES, "stars").agg(F.count(F.lit(1)).alias("n"))
+    pairs = matched.select(*[F.col(c).alias(f"m_{c}") for c in SLICER_ATTRIBUTES], "filter_id", "group_value")
+    by_stars = (hist.join(pairs, _null_safe_on(hist, pairs, SLICER_ATTRIBUTES, "m_"), "inner")
+                    .groupBy("filter_id", "group_value", "stars").agg(F.sum("n").alias("n")))
+    medians = by_stars.groupBy("filter_id", "group_value").agg(
+        F.percentile(F.col("stars").cast("double"), F.lit(0.5), F.col("n")).alias("median_stars"))
+    keyed = medians.select(F.col("filter_id").alias("k_filter_id"),
+                           F.col("group_value").alias("k_group_value"), "median_stars")
+    on = sums["filter_id"].eqNullSafe(keyed["k_filter_id"]) & sums["group_value"].eqNullSafe(keyed["k_group_value"])
+    measures = sums.join(keyed, on, "left").select(
+        "filter_id", "group_value", "total_repos", "total_stars", "avg_stars", "median_stars", "avg_fork_ratio",
+        "avg_popularity_score", "pct_active", "pct_stale", "pct_recently_updated", "pct_org", "pct_with_license")
     # Ungrouped views that select nothing still get their one row.
     ungrouped = views.filter(F.col("group_by").isNull()).select(
         "filter_id", F.lit(None).cast("string").alias("group_value"))
