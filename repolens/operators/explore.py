@@ -107,8 +107,9 @@ def top_language_heatmap(df: DataFrame, k: int = HEATMAP_LANGUAGES) -> DataFrame
     """Stars in thousands per domain for the ``k`` most frequent known languages, 0 when empty.
 
     The top languages (at most ``k`` rows, so a bounded broadcast) each get
-    a slot number.  Per-domain sums for every slot come from one conditional
-    aggregate, and ``posexplode`` turns the slots back into rows, which
+    a slot number.  Sums per (domain, language) are aggregated first; the
+    per-domain slot sums then come from one conditional aggregate over that
+    small table, and ``posexplode`` turns the slots back into rows, which
     yields the full domain-by-language grid without a cross join.
     """
     top = (df.filter(F.col("language") != "Unknown")
@@ -116,8 +117,9 @@ def top_language_heatmap(df: DataFrame, k: int = HEATMAP_LANGUAGES) -> DataFrame
              .orderBy(F.desc("nb"), "language").limit(k)
              .withColumn("slot", F.row_number().over(Window.orderBy(F.desc("nb"), "language")) - 1)
              .select("language", "slot"))
-    sel = df.join(F.broadcast(top), "language", "inner")
-    slots = [F.coalesce(F.sum(F.when(F.col("slot") == i, F.col("stars"))), F.lit(0).cast("bigint"))
+    pairs = df.groupBy("domain", "language").agg(F.sum("stars").alias("__stars"))
+    sel = pairs.join(F.broadcast(top), "language", "inner")
+    slots = [F.coalesce(F.sum(F.when(F.col("slot") == i, F.col("__stars"))), F.lit(0).cast("bigint"))
              for i in range(k)]
     wide = sel.groupBy("domain").agg(F.array(*slots).alias("sums"))
     long = wide.select("domain", F.posexplode("sums").alias("slot", "total"))

@@ -225,17 +225,19 @@ def pivot_column_names(values: list[str]) -> list[str]:
 def mart_domain_language_matrix(df: DataFrame, languages: list[str] | None = None) -> DataFrame:
     """Wide matrix: one row per domain, one column per language (sorted), summed stars, 0 when empty.
 
-    Written as one conditional aggregate per language, which is what a
-    pivot runs, with column names that stay distinct when languages differ
-    only in case.
+    The (domain, language) sums are aggregated first, so the one conditional
+    sum per language that a pivot runs is evaluated over that small table,
+    not over every repository row; column names stay distinct when
+    languages differ only in case.
     """
     values = languages if languages is not None else pivot_values(df, "language")
     if not values:
         return df.select("domain").distinct().orderBy("domain")
-    cells = [F.coalesce(F.sum(F.when(F.col("language") == F.lit(v), F.col("stars"))),
+    pairs = df.groupBy("domain", "language").agg(F.sum("stars").alias("__stars"))
+    cells = [F.coalesce(F.sum(F.when(F.col("language") == F.lit(v), F.col("__stars"))),
                         F.lit(0).cast("bigint")).alias(name)
              for v, name in zip(values, pivot_column_names(values))]
-    return df.groupBy("domain").agg(*cells).orderBy("domain")
+    return pairs.groupBy("domain").agg(*cells).orderBy("domain")
 
 
 def mart_top_repos(df: DataFrame, k: int = TOP_REPOS) -> DataFrame:

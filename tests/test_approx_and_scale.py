@@ -89,3 +89,15 @@ def test_heatmap_grid_and_long_form_laws(spark, sf):
     p = jobs.transform_stage(spark, sf)
     assert long.count() == p.select("domain").distinct().count() * p.select("language").distinct().count()
     assert long.agg(F.sum("total_stars")).collect()[0][0] == p.agg(F.sum("stars")).collect()[0][0]
+
+
+def test_wide_matrix_matches_long_form(spark, sf):
+    from repolens.operators.marts import pivot_column_names, pivot_values
+    p = jobs.transform_stage(spark, sf)
+    wide = {r["domain"]: r.asDict() for r in marts.mart_domain_language_matrix(p).collect()}
+    values = pivot_values(p, "language")
+    names = dict(zip(values, pivot_column_names(values)))
+    long = jobs.domain_language_stars_long(spark, sf).collect()
+    assert len(long) == len(wide) * len(values)
+    for r in long:
+        assert wide[r.domain][names[r.language]] == r.total_stars
