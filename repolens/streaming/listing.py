@@ -62,7 +62,9 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     firsts = dedup_keep_first(rows)
     seen = _earlier(spark, p["seen"], batch_id)
     if seen is not None:
-        names = seen.select("full_name").distinct()
+        # Each batch stores only names no earlier batch had, so the partitions hold every
+        # name once and need no distinct before the anti-join.
+        names = seen.select("full_name")
         firsts = firsts.join(names, firsts["full_name"].eqNullSafe(names["full_name"]), "left_anti")
     firsts = firsts.cache()
     firsts.select("full_name").write.mode("overwrite").parquet(f"{p['seen']}/batch_id={batch_id}")
