@@ -18,7 +18,7 @@ from repolens.operators import cleaning, features, marts
 from repolens.session import prepare
 from repolens.sources.export import export_csv
 from repolens.sources.extract import raw_from_drops
-from repolens.sources.tables import read_table, table_exists, write_table, write_table_counted
+from repolens.sources.tables import read_table, table_exists, write_table_counted
 
 log = logging.getLogger("repolens.stages")
 
@@ -36,10 +36,9 @@ def _count(spark: SparkSession, root: str, name: str) -> int:
 def extract_stage(spark: SparkSession, drops: DataFrame, root: str, extracted_at: str | None = None) -> DataFrame:
     """Parse every delivered file into ``raw_repos``, replacing it; returns the stored rows."""
     prepare(spark)
-    write_table(raw_from_drops(drops, extracted_at), root, RAW)
-    stored = read_table(spark, root, RAW)
-    log.info("extract: %d rows read into %s", stored.count(), RAW)
-    return stored
+    n = write_table_counted(raw_from_drops(drops, extracted_at), root, RAW)
+    log.info("extract: %d rows read into %s", n, RAW)
+    return read_table(spark, root, RAW)
 
 
 def transform_stage(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -49,11 +48,10 @@ def transform_stage(spark: SparkSession, root: str, as_of: str | None = None) ->
     """
     prepare(spark)
     raw = read_table(spark, root, RAW)
-    write_table(features.processed_repos(raw, as_of), root, PROCESSED)
-    write_table(cleaning.rejected_rows(raw), root, REJECTED)
-    stored = read_table(spark, root, PROCESSED)
-    log.info("transform: %d rows kept, %d removed", stored.count(), _count(spark, root, REJECTED))
-    return stored
+    kept = write_table_counted(features.processed_repos(raw, as_of), root, PROCESSED)
+    removed = write_table_counted(cleaning.rejected_rows(raw), root, REJECTED)
+    log.info("transform: %d rows kept, %d removed", kept, removed)
+    return read_table(spark, root, PROCESSED)
 
 
 # Independent published tables written at the same time; each is a separate Spark job.
