@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolens.functions import rnd, round_ratio
+from repolens.functions import round_ratio
 from repolens.operators.metrics import mean_rounded, nb_repos, share_rounded, total, with_median
 from repolens.schema import STAGING_COLUMNS
 
