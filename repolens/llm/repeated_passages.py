@@ -67,8 +67,9 @@ def drop_repeated_passages(
                 edges = np.searchsorted(text, np.arange(len(texts) + 1))
                 go_on = np.zeros(len(text), bool)
                 for i, keys in enumerate(batch.column(2).slice(at, len(texts))):
-                    a, b = edges[i : i + 2]
-                    go_on[a:b] = np.isin(anchor[a:b].view(np.int64), keys.values.to_numpy())
+                    if keys.is_valid:
+                        a, b = edges[i : i + 2]
+                        go_on[a:b] = np.isin(anchor[a:b].view(np.int64), keys.values.to_numpy())
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(text[go_on] + at)),
@@ -78,7 +79,8 @@ def drop_repeated_passages(
                     ["id", "key", "start"],
                 )
 
-    deep = docs.join(open_groups, "id").mapInArrow(suffixes, f"id {kind}, key bigint, start int")
+    # Both joins with the texts are outer joins on the id, so that the texts are shuffled once.
+    deep = docs.join(open_groups, "id", "left").mapInArrow(suffixes, f"id {kind}, key bigint, start int")
     nodes = deep.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     later = deep.join(nodes, "key").filter("id > first").groupBy("id").agg(F.collect_set("start").alias("starts"))
 
