@@ -27,6 +27,7 @@ SLOT_BITS = 20
 FREQUENT_SHARE = 1e-5  # of all shingles; at most 1 / share slots can be frequent
 SKETCH_BITS = 512
 FRAGMENT_BITS = 2
+MARK_BITS = 27  # of the filter that names documents to read again: 16 MB
 
 
 def _sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,13 +107,30 @@ def _close(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
 
 
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bitmap of hashed ids; its size does not depend on their number."""
+    place = _place() + 1
+    bits = np.zeros(((1 << MARK_BITS) >> 15, 1 << 12), np.uint8)
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    for row in parts.collect():
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def _place() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("id"), 64 - MARK_BITS)
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of nodes whose sets are similar, by overlaps per fragment."""
     pairs = saved(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("id")
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(wanted))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column(1).to_numpy()
+            batch = batch.filter(pa.array((marks.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
             for _, texts in W.blocks(batch.column(0)):
                 text, key = _sets(texts, shingle)
                 edges = np.searchsorted(text, np.arange(len(texts) + 1))
@@ -129,14 +147,13 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle: int, p
                     ["node", "fragment", "n", "part"],
                 )
 
-    texts = docs.join(wanted, "id", "left_semi").select("text")
-    parts = texts.mapInArrow(cut, "node bigint, fragment int, n bigint, part array<bigint>")
+    parts = docs.select("text", _place()).mapInArrow(cut, "node bigint, fragment int, n bigint, part array<bigint>")
     side = lambda x: parts.select(F.col("node").alias(x), "fragment", F.col("n").alias(f"n_{x}"), F.col("part").alias(f"part_{x}"))
     overlaps = (
         pairs.join(side("a"), "a")
         .join(side("b"), ["b", "fragment"])
         .select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("part_a", "part_b")).alias("shared"))
-        .distinct()  # a text read twice under a repeated id counts once
+        .distinct()  # a set that was read from several texts counts once
     )
     total = overlaps.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
     return total.filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
