@@ -25,7 +25,7 @@ from repolens.llm.shared import components, saved
 
 SLOT_BITS = 20
 FREQUENT_SHARE = 1e-5  # of all shingles; at most 1 / share slots can be frequent
-SKETCH_BITS = 512
+SKETCH_BITS = 2048
 FRAGMENT_BITS = 2
 MARK_BITS = 27  # of the filter that names documents to read again: 16 MB
 
@@ -100,6 +100,12 @@ def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, f"id {kind}, node bigint, n bigint, sketch array<bigint>, early array<bigint>")
 
 
+def _room(n: str, i: str, m: str, j: str, percent: int) -> Column:
+    """Whether sets of sizes n and m whose first common shingle is at places i and j can be similar."""
+    n, i, m, j = map(F.col, (n, i, m, j))
+    return (100 + percent) * F.least(n - i, m - j) >= percent * (n + m)
+
+
 def _close(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches leave room for a similarity of ``percent``."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
@@ -178,10 +184,10 @@ def similar_groups(
     common = early.groupBy("token").count().filter("count > 1")
     early = saved(early.join(common, "token", "left_semi"))
 
-    hubs = early.groupBy("token").agg(F.min(F.struct("at", "node")).alias("hub"))
+    hubs = early.groupBy("token").agg(F.min(F.struct("at", "node", "n")).alias("hub"))
     pairs = (
         early.join(hubs, "token")
-        .filter("node <> hub.node")
+        .filter((F.col("node") != F.col("hub.node")) & _room("n", "at", "hub.n", "hub.at", percent))
         .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
         .distinct()
     )
@@ -195,7 +201,7 @@ def similar_groups(
     mixed = placed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
     placed = saved(placed.join(mixed, "token", "left_semi").join(facts.select("node", "sketch"), "node"))
     x, y = placed.alias("x"), placed.alias("y")
-    room = (100 + percent) * F.least(F.expr("x.n - x.at"), F.expr("y.n - y.at")) >= percent * F.expr("x.n + y.n")
+    room = _room("x.n", "x.at", "y.n", "y.at", percent)
     apart = (F.col("x.token") == F.col("y.token")) & F.expr("x.node < y.node and x.component <> y.component")
     rest = x.join(y, apart & room & _close("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     links = links.union(_linked(rest, docs, nodes, shingle, percent))
