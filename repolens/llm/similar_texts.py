@@ -25,7 +25,7 @@ from repolens.llm.shared import components, saved
 
 SLOT_BITS = 20
 FREQUENT_SHARE = 1e-5  # of all shingles; at most 1 / share slots can be frequent
-SKETCH_BITS = 2048
+SKETCH_BITS = 1024
 FRAGMENT_BITS = 2
 MARK_BITS = 27  # of the filter that names documents to read again: 16 MB
 
@@ -54,7 +54,7 @@ def frequent_slots(docs: DataFrame, shingle: int) -> np.ndarray:
             for _, texts in W.blocks(batch.column(0)):
                 seen += np.bincount((_sets(texts, shingle)[1] >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(seen))
         total = int(seen.sum())
-        slots = np.flatnonzero(seen > max(1, total * FREQUENT_SHARE / 2))
+        slots = np.flatnonzero(seen > max(3, total * FREQUENT_SHARE / 2))
         yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), pa.array(np.append(seen[slots], total))], ["slot", "n"])
 
     rows = docs.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
