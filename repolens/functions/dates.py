@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # YYYY-MM-DD, optionally followed by T or a space and HH:MM:SS, an optional
 # fraction and a zone of Z or +HH:MM / -HH:MM.  No zone means UTC.
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from repolens.operators import approx, cleaning, delivery, explore, features, influence, marts, measures, quality, slicing
 from repolens.plans import stages
+from repolens.schema import STAGING_COLUMNS
 from repolens.session import prepare, scratch_dir
 from repolens.sources import export, extract
 from repolens.sources.tables import read_table, write_table
@@ -24,21 +25,17 @@ def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.processed_repos(_raw(spark, data_dir))
 
 
-def _processed_shared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed table for jobs that read it several times.
+def _processed_shared(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The processed table, or some of its columns, for jobs that read it several times.
 
     It is written once as Parquet to a new folder under the session's
     checkpoint folder and read back, which cuts the lineage: the cleaning
-    and the score are computed once instead of once per consumer, and each
-    consumer reads only the columns it needs.  Without a checkpoint folder
-    the lazy plan is returned.
+    is computed once instead of once per consumer.  Columns that are not
+    asked for are neither stored nor computed.
     """
     df = _processed(spark, data_dir)
-    try:
-        root = scratch_dir(spark, "processed")
-    except RuntimeError:
-        return df
-    write_table(df, root, "processed_repos")
+    root = scratch_dir(spark, "processed")
+    write_table(df.select(*columns) if columns else df, root, "processed_repos")
     return read_table(spark, root, "processed_repos")
 
 
@@ -64,8 +61,10 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every removed raw row with the first rule that removed it."""
-    return cleaning.rejected_rows(_raw(spark, data_dir))
+    """Every removed raw row with the first rule that removed it, as stored beside the processed table."""
+    root = scratch_dir(spark, "transform")
+    stages.transform_table(spark, _raw(spark, data_dir), root)
+    return stages.rejected_table(spark, root)
 
 
 def audit_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +75,8 @@ def audit_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- processed table and published tables ---------------------------------
 
 def transform_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed table: cleaned listing plus the 23 features."""
-    return _processed(spark, data_dir)
+    """Store the processed table (cleaned listing plus the 23 features) and return it."""
+    return stages.transform_table(spark, _raw(spark, data_dir), scratch_dir(spark, "transform"))
 
 
 def stg_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +124,7 @@ def mart_activity_by_domain(spark, data_dir):
 
 
 def mart_domain_language_matrix(spark, data_dir):
-    return marts.mart_domain_language_matrix(_processed_shared(spark, data_dir))
+    return marts.mart_domain_language_matrix(_processed_shared(spark, data_dir, "domain", "language", "stars"))
 
 
 def mart_top_repos(spark, data_dir):
@@ -205,11 +204,11 @@ def yearly_trend(spark, data_dir):
 
 
 def stars_histogram(spark, data_dir):
-    return explore.stars_histogram(_processed_shared(spark, data_dir))
+    return explore.stars_histogram(_processed_shared(spark, data_dir, "stars"))
 
 
 def log_stars_histogram(spark, data_dir):
-    return explore.log_stars_histogram(_processed_shared(spark, data_dir))
+    return explore.log_stars_histogram(_processed_shared(spark, data_dir, "stars"))
 
 
 def top_language_heatmap(spark, data_dir):
@@ -263,13 +262,13 @@ def repo_leaderboard(spark, data_dir):
 
 def domain_language_stars_long(spark, data_dir):
     """Long form of the domain-by-language star matrix over every domain and language."""
-    return explore.domain_language_long(_processed_shared(spark, data_dir))
+    return explore.domain_language_long(_processed_shared(spark, data_dir, "domain", "language", "stars"))
 
 
 # ---- report measures and the star schema ------------------------------------
 
 def base_measures_by_domain(spark, data_dir):
-    return measures.base_measures(marts.stg_repos(_processed_shared(spark, data_dir)))
+    return measures.base_measures(_processed_shared(spark, data_dir, *STAGING_COLUMNS))
 
 
 def activity_measures_by_domain(spark, data_dir):
@@ -281,15 +280,15 @@ def ownership_measures_by_domain(spark, data_dir):
 
 
 def star_decomposition(spark, data_dir):
-    return measures.star_decomposition(marts.stg_repos(_processed_shared(spark, data_dir)))
+    return measures.star_decomposition(_processed_shared(spark, data_dir, *STAGING_COLUMNS))
 
 
 def key_influencers(spark, data_dir):
-    return measures.key_influencers(marts.stg_repos(_processed_shared(spark, data_dir)))
+    return measures.key_influencers(_processed_shared(spark, data_dir, *STAGING_COLUMNS))
 
 
 def star_influencers_model(spark, data_dir):
-    return influence.star_influencers_model(marts.stg_repos(_processed_shared(spark, data_dir)))
+    return influence.star_influencers_model(_processed_shared(spark, data_dir, *STAGING_COLUMNS))
 
 
 def domain_rank(spark, data_dir):
@@ -297,11 +296,11 @@ def domain_rank(spark, data_dir):
 
 
 def top_n_dense(spark, data_dir):
-    return measures.top_n_dense(marts.stg_repos(_processed_shared(spark, data_dir)))
+    return measures.top_n_dense(_processed_shared(spark, data_dir, *STAGING_COLUMNS))
 
 
 def yoy_growth(spark, data_dir):
-    return measures.yoy_growth(marts.stg_repos(_processed_shared(spark, data_dir)))
+    return measures.yoy_growth(_processed_shared(spark, data_dir, *STAGING_COLUMNS))
 
 
 def cumulative_repos(spark, data_dir):
@@ -331,16 +330,16 @@ def slice_detail_rows(spark, data_dir):
         work = scratch_dir(spark, "view-cells")
     except RuntimeError:
         work = None
-    stg = marts.stg_repos(_processed_shared(spark, data_dir))
+    stg = _processed_shared(spark, data_dir, *STAGING_COLUMNS)
     return slicing.slice_detail_rows(stg, _views(spark, data_dir), work)
 
 
 def slice_measures(spark, data_dir):
-    return slicing.slice_measures(marts.stg_repos(_processed_shared(spark, data_dir)), _views(spark, data_dir))
+    return slicing.slice_measures(_processed_shared(spark, data_dir, *STAGING_COLUMNS), _views(spark, data_dir))
 
 
 def slice_yoy_growth(spark, data_dir):
-    return slicing.slice_yoy_growth(marts.stg_repos(_processed_shared(spark, data_dir)), _views(spark, data_dir))
+    return slicing.slice_yoy_growth(_processed_shared(spark, data_dir, *STAGING_COLUMNS), _views(spark, data_dir))
 
 
 # ---- approximate statistics ---------------------------------------------------
@@ -379,10 +378,9 @@ def extract_stage_job(spark, data_dir, root: str | None = None):
 
 
 def load_stage_job(spark, data_dir, root: str | None = None):
-    """Run extract and transform, then the load stage, returning its row counts."""
+    """Store the processed listing, then run the load stage on it and return its row counts."""
     root = root or scratch_dir(spark, "load")
-    stages.extract_stage(spark, _drops(spark, data_dir), root)
-    stages.transform_stage(spark, root)
+    stages.transform_table(spark, _raw(spark, data_dir), root)
     return stages.load_stage(spark, root, f"{root}/csv")
 
 

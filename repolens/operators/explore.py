@@ -73,7 +73,8 @@ def histogram(df: DataFrame, value, bins: int = HISTOGRAM_BINS) -> DataFrame:
     lo = stats.select("lo").scalar()
     hi = stats.select("hi").scalar()
     width = (hi - lo) / F.lit(float(bins))
-    idx = F.least(F.floor((F.col("v") - lo) / width).cast("int") + 1, F.lit(bins))
+    # Multiplied before it is divided, a value on an edge falls into the bin that starts there.
+    idx = F.least(F.floor((F.col("v") - lo) * F.lit(float(bins)) / (hi - lo)).cast("int") + 1, F.lit(bins))
     counts = vals.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("nb_repos"))
     spark = df.sparkSession
     grid = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
@@ -219,8 +220,8 @@ def repo_leaderboard(df: DataFrame, k: int = 15) -> DataFrame:
     score band, activity word and domain group."""
     top = mart_top_repos(df, k)
     max_stars = df.agg(F.max("stars")).scalar()
-    # Whole percent of the maximum, halves up, on integers: floor((200 s + m) / 2m).
-    pct = F.floor((F.col("stars") * F.lit(200) + max_stars) / (max_stars * F.lit(2))).cast("int")
+    # NULL when no repository has a star.  Whole percent of the maximum, halves up, on integers: floor((200 s + m) / 2m).
+    pct = F.floor(F.try_divide(F.col("stars") * F.lit(200) + max_stars, max_stars * F.lit(2))).cast("int")
     # Nearest tenth of a thousand, halves up, computed on integers to stay exact.
     tenths = F.floor((F.col("stars") + F.lit(50)) / F.lit(100)).cast("bigint")
     label = F.when(F.col("stars") < 1000, F.col("stars").cast("string")).otherwise(
@@ -240,20 +241,15 @@ def repo_leaderboard(df: DataFrame, k: int = 15) -> DataFrame:
     ).orderBy("rank")
 
 
-def domain_language_long(df: DataFrame, limit: int = 10_000) -> DataFrame:
+def domain_language_long(df: DataFrame) -> DataFrame:
     """Summed stars for every domain and every language of the table, 0 for absent pairs.
 
-    The sparse pair sums come from a grouped sum.  The grid is built by
-    giving every domain the list of all languages (a bounded list, checked
-    against ``limit``) and exploding it, so its cost is the size of the
-    output, then the sums are joined on.
+    Every combination is part of the result, so the distinct domains are paired
+    with the distinct languages and the sparse sums of existing pairs joined on.
     """
-    from repolens.operators.marts import pivot_values
-
-    languages = pivot_values(df, "language", limit)
     sums = df.groupBy("domain", "language").agg(F.sum("stars").alias("total_stars"))
-    grid = (df.select("domain").distinct()
-              .select("domain", F.explode(F.array(*[F.lit(v) for v in languages])).alias("language")))
+    languages = df.select("language").where(F.col("language").isNotNull()).distinct()
+    grid = df.select("domain").distinct().crossJoin(languages)
     return (grid.join(sums, ["domain", "language"], "left")
                 .select("domain", "language",
                         F.coalesce("total_stars", F.lit(0).cast("bigint")).alias("total_stars")))

@@ -21,8 +21,6 @@ LICENSE_TOP = 20
 TOP_REPOS = 200
 TOPICS_TOP = 100
 BRANCH_TOP = 10
-# Largest number of pivot columns a wide matrix may have.
-MAX_PIVOT_VALUES = 10_000
 
 
 def stg_repos(processed: DataFrame) -> DataFrame:
@@ -195,17 +193,12 @@ def mart_activity_by_domain(df: DataFrame) -> DataFrame:
               .orderBy("domain"))
 
 
-def pivot_values(df: DataFrame, col: str, limit: int = MAX_PIVOT_VALUES) -> list[str]:
+def pivot_values(df: DataFrame, col: str) -> list[str]:
     """Sorted distinct non-NULL values of ``col`` to use as pivot columns.
 
-    The list is bounded by ``limit`` (an error beyond it points to the long
-    form), so only a small list of names reaches the driver.
+    Column names are part of a plan, so these names, and only they, reach the driver.
     """
-    rows = (df.select(col).where(F.col(col).isNotNull()).distinct()
-              .orderBy(col).limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct values of {col}: use the long form instead")
-    return [r[0] for r in rows]
+    return [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).collect()]
 
 
 def pivot_column_names(values: list[str]) -> list[str]:
@@ -225,19 +218,20 @@ def pivot_column_names(values: list[str]) -> list[str]:
 def mart_domain_language_matrix(df: DataFrame, languages: list[str] | None = None) -> DataFrame:
     """Wide matrix: one row per domain, one column per language (sorted), summed stars, 0 when empty.
 
-    The (domain, language) sums are aggregated first, so the one conditional
-    sum per language that a pivot runs is evaluated over that small table,
-    not over every repository row; column names stay distinct when
+    The (domain, language) sums are aggregated first and gathered into one map
+    per domain, from which each column takes its value, so the work does not
+    multiply with the number of languages; column names stay distinct when
     languages differ only in case.
     """
     values = languages if languages is not None else pivot_values(df, "language")
     if not values:
         return df.select("domain").distinct().orderBy("domain")
     pairs = df.groupBy("domain", "language").agg(F.sum("stars").alias("__stars"))
-    cells = [F.coalesce(F.sum(F.when(F.col("language") == F.lit(v), F.col("__stars"))),
-                        F.lit(0).cast("bigint")).alias(name)
+    entry = F.when(F.col("language").isNotNull(), F.struct("language", "__stars"))
+    maps = pairs.groupBy("domain").agg(F.map_from_entries(F.collect_list(entry)).alias("__by_language"))
+    cells = [F.coalesce(F.try_element_at("__by_language", F.lit(v)), F.lit(0).cast("bigint")).alias(name)
              for v, name in zip(values, pivot_column_names(values))]
-    return pairs.groupBy("domain").agg(*cells).orderBy("domain")
+    return maps.orderBy("domain").select("domain", *cells)
 
 
 def mart_top_repos(df: DataFrame, k: int = TOP_REPOS) -> DataFrame:

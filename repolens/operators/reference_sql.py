@@ -691,7 +691,7 @@ _LAYER = """CASE WHEN table_name = 'raw_repos' THEN 'raw' WHEN table_name = 'pro
             WHEN table_name = 'stg_repos' THEN 'staging' WHEN table_name LIKE 'int_%' THEN 'intermediate'
             ELSE 'mart' END"""
 
-LOAD_STAGE = f"WITH {_PARSED.strip()},{_PROCESSED_FROM_DROPS}\n{_PUBLISHED_COUNTS}"
+LOAD_STAGE = with_processed(_PUBLISHED_COUNTS)
 
 REFRESH_ALL_LAYERS = f"""WITH {_PARSED.strip()},{_PROCESSED_FROM_DROPS},
 counts AS (

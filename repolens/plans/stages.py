@@ -10,6 +10,7 @@ table then reads the same stored rows instead of re-running the cleaning.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,16 @@ from repolens.operators import cleaning, features, marts
 from repolens.session import prepare
 from repolens.sources.export import export_csv
 from repolens.sources.extract import raw_from_drops
-from repolens.sources.tables import read_table, table_exists, write_table_counted
+from repolens.sources.tables import read_table, table_exists, write_table, write_table_counted
 
 log = logging.getLogger("repolens.stages")
 
 RAW = "raw_repos"
 PROCESSED = "processed_repos"
 REJECTED = "rejected_repos"
+# One-row tables naming the extraction that a stored layer comes from.
+RAW_RUN = "raw_run"
+PROCESSED_RUN = "processed_run"
 LAYERS = [("raw", RAW), ("processed", PROCESSED)] + [(layer, name) for name, (layer, _) in marts.PUBLISHED.items()]
 MANIFEST_SCHEMA = "layer string, table_name string, row_count bigint"
 
@@ -36,6 +40,7 @@ def _count(spark: SparkSession, root: str, name: str) -> int:
 def extract_stage(spark: SparkSession, drops: DataFrame, root: str, extracted_at: str | None = None) -> DataFrame:
     """Parse every delivered file into ``raw_repos``, replacing it; returns the stored rows."""
     prepare(spark)
+    write_table(spark.createDataFrame([(uuid.uuid4().hex,)], "run_id string"), root, RAW_RUN)
     n = write_table_counted(raw_from_drops(drops, extracted_at), root, RAW)
     log.info("extract: %d rows read into %s", n, RAW)
     return read_table(spark, root, RAW)
@@ -46,8 +51,15 @@ def transform_stage(spark: SparkSession, root: str, as_of: str | None = None) ->
 
     Removed rows go to a quarantine table beside it, with the rule that removed them.
     """
+    processed = transform_table(spark, read_table(spark, root, RAW), root, as_of)
+    if table_exists(spark, root, RAW_RUN):
+        write_table(read_table(spark, root, RAW_RUN), root, PROCESSED_RUN)
+    return processed
+
+
+def transform_table(spark: SparkSession, raw: DataFrame, root: str, as_of: str | None = None) -> DataFrame:
+    """Store the processed rows of any raw listing under ``root``, and its removed rows beside them."""
     prepare(spark)
-    raw = read_table(spark, root, RAW)
     kept = write_table_counted(features.processed_repos(raw, as_of), root, PROCESSED)
     removed = write_table_counted(cleaning.rejected_rows(raw), root, REJECTED)
     log.info("transform: %d rows kept, %d removed", kept, removed)
@@ -115,12 +127,19 @@ def stored_layers(spark: SparkSession, root: str) -> dict[str, bool]:
     }
 
 
+def _processed_is_current(spark: SparkSession, root: str) -> bool:
+    """Whether the stored processed table was made from the stored raw layer, not an earlier one."""
+    if not all(table_exists(spark, root, n) for n in (RAW_RUN, PROCESSED_RUN)):
+        return False
+    return read_table(spark, root, RAW_RUN).first() == read_table(spark, root, PROCESSED_RUN).first()
+
+
 def resume_refresh(spark: SparkSession, drops: DataFrame, root: str, as_of: str | None = None,
                    csv_root: str | None = None) -> DataFrame:
     """Resume a refresh that stopped: run only the stages after the last stored layer.
 
     The raw layer is re-extracted only if it is missing; the processed table
-    is rebuilt when it is missing or the raw layer is newer than it would be;
+    is rebuilt when it is missing or comes from an earlier extraction;
     the published tables are always rewritten in full, which replaces any
     half-written output.
     """
@@ -128,7 +147,7 @@ def resume_refresh(spark: SparkSession, drops: DataFrame, root: str, as_of: str
     if not state["raw"]:
         extract_stage(spark, drops, root)
         transform_stage(spark, root, as_of)
-    elif not state["processed"]:
+    elif not state["processed"] or not _processed_is_current(spark, root):
         transform_stage(spark, root, as_of)
     load_stage(spark, root, csv_root)
     return manifest(spark, root)

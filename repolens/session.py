@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,13 +24,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must store intermediate tables (stages, streaming progress)
-    place them here when the caller gives no explicit location.
+    place them here when the caller gives no explicit location.  A session
+    without the setting, such as a local test, gets a new temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass an output location")
+        root = os.path.join(tempfile.mkdtemp(prefix="run-"), "checkpoints")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -66,7 +66,8 @@ def parse_records(drops: DataFrame) -> DataFrame:
     recs = drops.select("file_name", F.filter(_records(F.col("body")), lambda r: ~_is_blank(r)).alias("recs"))
     with_header = recs.select(
         "file_name",
-        F.transform(_fields(F.try_element_at("recs", F.lit(1))), _unquote).alias("header"),
+        F.coalesce(F.transform(_fields(F.try_element_at("recs", F.lit(1))), _unquote),
+                   F.array().cast("array<string>")).alias("header"),
         F.slice("recs", 2, F.greatest(F.size("recs") - 1, F.lit(0))).alias("data"),
     ).filter(F.col("header").isNotNull())
     rows = with_header.select("file_name", "header", F.posexplode("data").alias("pos", "record"))
@@ -82,7 +83,8 @@ def header_checks(drops: DataFrame) -> DataFrame:
     recs = drops.select("file_name", F.filter(_records(F.col("body")), lambda r: ~_is_blank(r)).alias("recs"))
     return recs.select(
         "file_name",
-        F.transform(_fields(F.try_element_at("recs", F.lit(1))), _unquote).alias("header"),
+        F.coalesce(F.transform(_fields(F.try_element_at("recs", F.lit(1))), _unquote),
+                   F.array().cast("array<string>")).alias("header"),
         F.greatest(F.size("recs") - 1, F.lit(0)).cast("bigint").alias("n_records"),
     )
 

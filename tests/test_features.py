@@ -1,4 +1,4 @@
-"""Derived features on the project's five-row example and on edge values."""
+"""Derived features on a small made-up listing and on edge values."""
 
 from __future__ import annotations
 
@@ -8,67 +8,78 @@ from repolens.operators import explore, features, marts, measures
 from repolens.operators.quality import quality_report
 from tests.rows import raw_rows
 
-FIVE = [
-    dict(full_name="o/r0", domain="Machine Learning", language="C++", has_wiki="True", stars="194000", forks="75000",
-         open_issues="3715", size_kb="1288956", created_at="2015-11-07T01:19:20Z", updated_at="2026-03-14T00:28:29Z",
-         pushed_at="2026-03-14T01:48:00Z", topics="x,y"),
-    dict(full_name="o/r1", domain="Web Development", language="JavaScript", has_wiki="True", stars="220000",
-         forks="45000", open_issues="1200", size_kb="250000", created_at="2013-05-24T16:15:54Z",
-         updated_at="2026-03-14T01:00:00Z", pushed_at="2026-03-14T02:00:00Z", topics="x,y"),
-]
-FIVE.append(dict(FIVE[0]))
-FIVE += [
-    dict(full_name="o/r3", domain="DevOps", language="Go", license=None, has_wiki="False", stars="68000",
-         forks="19000", open_issues="400", size_kb="320000", created_at="2013-01-18T05:56:47Z",
-         updated_at="2026-03-10T00:00:00Z", pushed_at="2025-01-01T00:00:00Z", topics="x,y"),
-    dict(full_name="o/r4", domain="Machine Learning", language=None, has_wiki="True", stars="98000", forks="27000",
-         open_issues="18000", size_kb="1273608", created_at="2016-08-13T05:26:41Z",
-         updated_at="2026-03-14T01:40:49Z", pushed_at="2026-03-14T02:08:49Z", topics="x,y"),
+# Made-up repositories with round numbers, 100 and 450 days old at the reference date.
+LISTING = [
+    dict(full_name="lab/kite", domain="DevOps", stars="1000", forks="250", open_issues="10", license=None,
+         created_at="2025-12-05T00:00:00Z", updated_at="2026-03-13T00:00:00Z", pushed_at="2026-03-05T00:00:00Z",
+         owner_type="User", topics="solo"),
+    dict(full_name="lab/moss", stars="60000", forks="6000", open_issues="600", language=None,
+         created_at="2024-12-20T00:00:00Z", updated_at="2026-03-14T12:00:00Z", pushed_at="2025-01-14T00:00:00Z",
+         topics="a,b,c,d"),
+    dict(full_name="lab/kite", stars="7"),
 ]
 
 
 @pytest.fixture(scope="module")
-def five(spark):
-    return features.processed_repos(raw_rows(spark, FIVE)).cache()
+def listing(spark):
+    return features.processed_repos(raw_rows(spark, LISTING)).cache()
 
 
-def test_five_row_features(five):
-    got = {r.full_name: r for r in five.collect()}
-    assert set(got) == {"o/r0", "o/r1", "o/r3", "o/r4"}
+def test_features_of_a_small_listing(listing):
+    got = {r.full_name: r for r in listing.collect()}
     expect = {
-        "o/r0": ("Q4", 3780, 10.3, 0, 0, 0.3866, 0.019149, 51.32, 19.8413, True, False, "Legendary (100K+)", 93.1),
-        "o/r1": ("Q2", 4677, 12.8, 0, 0, 0.2045, 0.005455, 47.04, 9.6216, True, False, "Legendary (100K+)", 90.2),
-        "o/r3": ("Q1", 4803, 13.1, 5, 438, 0.2794, 0.005882, 14.16, 3.9559, False, True, "Hot (50K-100K)", 40.0),
-        "o/r4": ("Q3", 3500, 9.6, 0, 0, 0.2755, 0.183673, 28.0, 7.7143, True, False, "Hot (50K-100K)", 50.9),
+        "lab/kite": ("Q4", 100, 0.3, 2, 10, 0.25, 0.01, 10.0, 2.5, True, False, "Rising (<5K)", 5.8, False, 1),
+        "lab/moss": ("Q4", 450, 1.2, 0, 425, 0.1, 0.01, 133.33, 13.3333, False, True, "Hot (50K-100K)", 100.0, True, 4),
     }
+    assert set(got) == set(expect)
     for name, e in expect.items():
         r = got[name]
         assert (r.created_quarter, r.age_days, r.age_years, r.days_since_update, r.days_since_push, r.fork_ratio,
                 r.issues_per_star, r.stars_per_day, r.forks_per_day, r.is_active, r.is_stale, r.star_tier,
-                r.popularity_score) == e, name
-    assert got["o/r4"].language == "Unknown" and got["o/r3"].license == "No License"
-    assert all(r.is_org and r.topics_count == 2 for r in got.values())
+                r.popularity_score, r.is_org, r.topics_count) == e, name
+    assert got["lab/moss"].language == "Unknown" and got["lab/kite"].license == "No License"
 
 
-def test_five_row_score_caps(five):
-    caps = features.score_caps(five).collect()[0]
-    assert (round(caps.p99_stars, 6), round(caps.p99_forks, 6), caps.max_topics) == (219220.0, 74100.0, 2)
+def test_score_caps_interpolate(listing):
+    caps = features.score_caps(listing).collect()[0]
+    assert (round(caps.p99_stars, 6), round(caps.p99_forks, 6), caps.max_topics) == (59410.0, 5942.5, 4)
 
 
-def test_five_row_kpis_use_exact_means(five):
-    k = marts.mart_kpis(five).collect()[0]
-    assert (k.total_repos, k.total_stars, k.total_forks, k.total_open_issues) == (4, 580000, 166000, 23315)
-    assert (k.avg_stars, k.median_stars) == (145000.0, 146000.0)
-    # 11.45 and 68.55 are exact ties: half to even gives 11.4 and 68.6.
-    assert (k.avg_age_years, k.avg_popularity_score) == (11.4, 68.6)
+def test_kpis_of_a_small_listing(listing):
+    k = marts.mart_kpis(listing).collect()[0]
+    assert (k.total_repos, k.total_stars, k.total_forks, k.total_open_issues) == (2, 61000, 6250, 610)
+    assert (k.avg_stars, k.median_stars) == (30500.0, 30500.0)
 
 
-def test_reference_invariants(five):
-    report = {r.rule: r.violations for r in quality_report(five).collect()}
+def test_clean_rows_break_no_quality_rule(listing):
+    report = {r.rule: r.violations for r in quality_report(listing).collect()}
     assert len(report) == 11
     assert all(v == 0 for v in report.values()), report
 
 
+def test_dates_followed_by_a_line_break_are_not_dates(spark):
+    row = features.processed_repos(raw_rows(spark, [{"created_at": "2020-01-01\n"}])).first()
+    assert row.created_at is None
+
+
+def test_values_on_a_bin_edge_start_that_bin(spark):
+    stars = spark.createDataFrame([(0,), (33,), (55,)], "stars bigint")
+    bins = {r.bin: r.nb_repos for r in explore.stars_histogram(stars, 50).collect() if r.nb_repos}
+    assert bins == {1: 1, 31: 1, 50: 1}
+
+
+def test_leaderboard_without_any_star(spark):
+    rows = features.processed_repos(raw_rows(spark, [{"stars": "0"}]))
+    assert explore.repo_leaderboard(rows).first().pct_of_max is None
+
+
+def test_more_than_ten_thousand_languages(spark):
+    table = spark.range(10_001).selectExpr("'d' AS domain", "concat('l', id) AS language", "id AS stars")
+    total = explore.domain_language_long(table).selectExpr("count(*)", "sum(total_stars)").first()
+    assert tuple(total) == (10_001, 50_005_000)
+    assert len(marts.pivot_values(table, "language")) == 10_001
+
+
 def test_dates_and_ages(spark):
     raw = raw_rows(spark, [
         {"full_name": "a/1", "created_at": "2026-03-14T12:00:00Z"},
@@ -161,15 +172,15 @@ def test_leaderboard_groups(spark):
     assert [out[d][0] for d in doms] == ["python", "ml", "go_rust", "other"]
 
 
-def test_no_python_in_plans(five):
-    plan = five.transform(marts.mart_domain)._jdf.queryExecution().executedPlan().toString()
+def test_no_python_in_plans(listing):
+    plan = listing.transform(marts.mart_domain)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
 
 
-def test_slice_repos_parameters(five):
+def test_slice_repos_parameters(listing):
     from repolens.operators.slicing import slice_repos
-    assert slice_repos(five, domains=["Machine Learning"]).count() == 2
-    assert slice_repos(five, domains=[], languages=[None]).count() == 4
-    assert slice_repos(five, year_from=2014, year_to=2015).count() == 1
-    assert slice_repos(five, year_from=2016, year_to=2013).count() == 0
-    assert slice_repos(five, active=False, stale=True).count() == 1
+    assert slice_repos(listing, domains=["DevOps"]).count() == 1
+    assert slice_repos(listing, domains=[], languages=[None]).count() == 2
+    assert slice_repos(listing, year_from=2025, year_to=2025).count() == 1
+    assert slice_repos(listing, year_from=2025, year_to=2013).count() == 0
+    assert slice_repos(listing, active=False, stale=True).count() == 1

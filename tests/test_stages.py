@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from repolens import jobs
 from repolens.operators import features
 from repolens.plans import stages
 from repolens.sources.tables import read_table, write_table
@@ -43,3 +44,18 @@ def test_load_stage_counts(spark, data_root, scratch):
     assert counts["stg_repos"] == read_table(spark, scratch, stages.PROCESSED).count()
     assert read_table(spark, scratch, stages.REJECTED).count() + counts["stg_repos"] == \
         read_table(spark, scratch, stages.RAW).count()
+
+
+def test_resume_uses_the_latest_extraction(spark, data_root, scratch):
+    drops = read_table(spark, os.path.join(data_root, "odd"), "csv_drops")
+    stages.refresh_all_layers(spark, drops.limit(0), scratch)
+    stages.extract_stage(spark, drops, scratch)  # the second refresh stops here
+    stages.resume_refresh(spark, drops, scratch)
+    raw = read_table(spark, scratch, stages.RAW)
+    assert read_table(spark, scratch, "stg_repos").count() == features.processed_repos(raw).count() > 0
+
+
+def test_load_job_publishes_the_cleaned_listing(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    counts = {r.table_name: r.row_count for r in jobs.load_stage_job(spark, folder).collect()}
+    assert counts["stg_repos"] == jobs.clean_listing(spark, folder).count()
