@@ -10,7 +10,7 @@ step clears, and never misses a repeat.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -76,7 +76,7 @@ def _bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (at >> np.uint64(3)).astype(np.int64), (np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)).astype(np.uint8)
 
 
-def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def filter_holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at, mask = _bits(keys)
     return ((bits[at] & mask) != 0).all(0)
 
@@ -96,19 +96,21 @@ def _merge(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"block": group["block"][:1], "way": [0], "once": packed[:1], "again": packed[1:]})
 
 
-def repeat_filter(docs: DataFrame, text_col: str = "text", min_chars: int = MIN_CHARS) -> np.ndarray:
-    """The filter of line keys that at least two documents seem to hold, as packed bits."""
+def repeat_filter(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """The filter of keys that seem to occur at least twice, as packed bits.
+
+    ``keys_of`` gives the keys of a batch of ``rows`` in arrays of two hashes per key.
+    """
     schema = "block int, way int, once binary, again binary"
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, again = np.zeros((2, (1 << FILTER_BITS) // 8), np.uint8)
         for batch in batches:
-            for _, texts in W.blocks(batch.column(0)):
-                keys = _keys_by_text(texts, min_chars)[1]
+            for keys in keys_of(batch):
                 keys = keys[np.argsort(keys[:, 0])]
                 twin = np.zeros(len(keys), bool)
                 twin[1:] = keys[1:, 0] == keys[:-1, 0]
-                _add(again, keys[twin | _holds(once, keys)])
+                _add(again, keys[twin | filter_holds(once, keys)])
                 _add(once, keys)
         step, way = (1 << BLOCK_BITS) // 8, TaskContext.get().partitionId() % MERGE_WAYS
         full = np.flatnonzero(once.reshape(-1, step).any(1))
@@ -119,7 +121,7 @@ def repeat_filter(docs: DataFrame, text_col: str = "text", min_chars: int = MIN_
                 ["block", "way", "once", "again"],
             )
 
-    pairs = docs.select(text_col).mapInArrow(fill, schema)
+    pairs = rows.mapInArrow(fill, schema)
     merged = pairs.groupBy("block", "way").applyInPandas(_merge, schema).groupBy("block").applyInPandas(_merge, schema)
     found = np.zeros((1 << (FILTER_BITS - BLOCK_BITS), (1 << BLOCK_BITS) // 8), np.uint8)
     for row in merged.select("block", "again").collect():  # at most 16 MB, whatever the corpus
@@ -137,13 +139,14 @@ def drop_repeated_lines(
     repeat an id are one document, so they lose the same lines; rows without an id lose none.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    filter_bits = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs.filter("id is not null"), "text", min_chars))
+    line_keys = lambda batch: (_keys_by_text(texts, min_chars)[1] for _, texts in W.blocks(batch.column(0)))
+    filter_bits = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs.filter("id is not null").select("text"), line_keys))
 
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in W.blocks(batch.column(1)):
                 text, keys = _keys_by_text(texts, min_chars)
-                hit = _holds(filter_bits.value, keys)
+                hit = filter_holds(filter_bits.value, keys)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text[hit] + at)), *(pa.array(k[hit].view(np.int64)) for k in keys.T.copy())],
                     ["id", "key", "check"],

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from repolens.llm import words as W
+from repolens.llm.repeated_lines import filter_holds, repeat_filter
 from repolens.llm.shared import components, saved
 
 SLOT_BITS = 20
@@ -100,6 +101,31 @@ def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, f"id {kind}, node bigint, n bigint, sketch array<bigint>, early array<bigint>")
 
 
+def _two_hashes(tokens: pa.Array) -> np.ndarray:
+    first = W.mix(tokens.to_numpy(zero_copy_only=False).view(np.uint64))
+    return np.stack([first, W.mix(first)], 1)
+
+
+def _suspected(nodes: DataFrame) -> DataFrame:
+    """(node, n, at, token) of the early shingles that a filter of fixed size takes for shared."""
+    keys = lambda batch: [_two_hashes(batch.column(0).flatten())]
+    shared = nodes.sparkSession.sparkContext.broadcast(repeat_filter(nodes.select("early"), keys))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, size = batch.column(2).flatten(), np.array([len(x) for x in batch.column(2)], np.int64)
+            hit = filter_holds(shared.value, _two_hashes(tokens))
+            row = np.repeat(np.arange(len(size)), size)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            row = pa.array(row[hit])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), batch.column(1).take(row), pa.array(at[hit]), tokens.filter(pa.array(hit))],
+                ["node", "n", "at", "token"],
+            )
+
+    return nodes.select("node", "n", "early").mapInArrow(choose, "node bigint, n bigint, at bigint, token bigint")
+
+
 def _room(n: str, i: str, m: str, j: str, percent: int) -> Column:
     """Whether sets of sizes n and m whose first common shingle is at places i and j can be similar."""
     n, i, m, j = map(F.col, (n, i, m, j))
@@ -180,7 +206,7 @@ def similar_groups(
     rows = saved(_described(docs, shingle, percent))
     filled = rows.filter("id is not null and n > 0")
     nodes = saved(filled.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("early").alias("early")))
-    early = nodes.select("node", "n", F.posexplode("early").alias("at", "token"))
+    early = _suspected(nodes)
     common = early.groupBy("token").count().filter("count > 1")
     early = saved(early.join(common, "token", "left_semi"))
 
