@@ -84,7 +84,9 @@ def stg_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def int_language_stats(spark, data_dir):
-    return marts.int_language_stats(_processed_shared(spark, data_dir))
+    return marts.int_language_stats(_processed_shared(
+        spark, data_dir, "language", "full_name", "stars", "forks", "fork_ratio", "age_years", "is_active",
+        "topics_count", "popularity_score"))
 
 
 def int_domain_language(spark, data_dir):
@@ -92,7 +94,9 @@ def int_domain_language(spark, data_dir):
 
 
 def mart_kpis(spark, data_dir):
-    return marts.mart_kpis(_processed_shared(spark, data_dir))
+    return marts.mart_kpis(_processed_shared(
+        spark, data_dir, "domain", "language", "stars", "forks", "open_issues", "age_years", "fork_ratio",
+        "is_active", "is_org", "has_license", "popularity_score"))
 
 
 def mart_domain(spark, data_dir):
@@ -100,7 +104,8 @@ def mart_domain(spark, data_dir):
 
 
 def mart_language(spark, data_dir):
-    return marts.mart_language(_processed_shared(spark, data_dir))
+    return marts.mart_language(_processed_shared(
+        spark, data_dir, "language", "full_name", "stars", "forks", "fork_ratio", "is_active", "popularity_score"))
 
 
 def mart_owner_type(spark, data_dir):
@@ -212,7 +217,7 @@ def log_stars_histogram(spark, data_dir):
 
 
 def top_language_heatmap(spark, data_dir):
-    return explore.top_language_heatmap(_processed_shared(spark, data_dir))
+    return explore.top_language_heatmap(_processed_shared(spark, data_dir, "domain", "language", "stars"))
 
 
 def owner_split(spark, data_dir):
@@ -249,15 +254,16 @@ def top_topics(spark, data_dir):
 
 
 def leaders(spark, data_dir):
-    return explore.leaders(_processed_shared(spark, data_dir))
+    return explore.leaders(_processed_shared(spark, data_dir, "src_row", "full_name", "domain", "language", "stars"))
 
 
 def domain_leaderboard(spark, data_dir):
-    return explore.domain_leaderboard(_processed_shared(spark, data_dir))
+    return explore.domain_leaderboard(_processed_shared(
+        spark, data_dir, "domain", "stars", "is_active", "is_stale", "days_since_push"))
 
 
 def repo_leaderboard(spark, data_dir):
-    return explore.repo_leaderboard(_processed_shared(spark, data_dir))
+    return explore.repo_leaderboard(_processed_shared(spark, data_dir, "src_row", *STAGING_COLUMNS))
 
 
 def domain_language_stars_long(spark, data_dir):
@@ -308,11 +314,20 @@ def cumulative_repos(spark, data_dir):
 
 
 def fact_with_dimensions(spark, data_dir):
-    return measures.fact_with_dimensions(_processed_shared(spark, data_dir))
+    """Staging rows beside their rows of the dimension tables, which are published first."""
+    stg = _processed_shared(spark, data_dir, *STAGING_COLUMNS)
+    root = scratch_dir(spark, "dimensions")
+    for name in measures.DIMENSIONS:
+        write_table(marts.PUBLISHED[name][1](stg), root, name)
+    return measures.fact_with_dimensions(stg, {name: read_table(spark, root, name) for name in measures.DIMENSIONS})
 
 
 def repos_in_top_domains(spark, data_dir):
-    return measures.repos_in_top_domains(_processed_shared(spark, data_dir))
+    """Repositories of the domains with most stars; the ranks are stored before they filter."""
+    stg = _processed_shared(spark, data_dir, "full_name", "domain", "stars")
+    root = scratch_dir(spark, "ranks")
+    write_table(measures.domain_rank(stg), root, "domain_rank")
+    return measures.repos_in_top_domains(stg, read_table(spark, root, "domain_rank"))
 
 
 def quality_report(spark, data_dir):
@@ -326,20 +341,16 @@ def _views(spark, data_dir):
 
 
 def slice_detail_rows(spark, data_dir):
-    try:
-        work = scratch_dir(spark, "view-cells")
-    except RuntimeError:
-        work = None
-    stg = _processed_shared(spark, data_dir, *STAGING_COLUMNS)
-    return slicing.slice_detail_rows(stg, _views(spark, data_dir), work)
+    return slicing.slice_detail_rows(_staging(spark, data_dir), _views(spark, data_dir))
 
 
 def slice_measures(spark, data_dir):
-    return slicing.slice_measures(_processed_shared(spark, data_dir, *STAGING_COLUMNS), _views(spark, data_dir))
+    return slicing.slice_measures(_staging(spark, data_dir), _views(spark, data_dir))
 
 
 def slice_yoy_growth(spark, data_dir):
-    return slicing.slice_yoy_growth(_processed_shared(spark, data_dir, *STAGING_COLUMNS), _views(spark, data_dir))
+    cells = _processed_shared(spark, data_dir, *slicing.SLICER_ATTRIBUTES)
+    return slicing.slice_yoy_growth(cells, _views(spark, data_dir))
 
 
 # ---- approximate statistics ---------------------------------------------------
@@ -353,7 +364,8 @@ def approx_language_medians(spark, data_dir):
 
 
 def approx_distinct_counts(spark, data_dir):
-    return approx.approx_distinct_counts(_raw(spark, data_dir), _processed_shared(spark, data_dir))
+    processed = _processed_shared(spark, data_dir, "src_row", "topics_list", "language")
+    return approx.approx_distinct_counts(_raw(spark, data_dir), processed)
 
 
 def approx_top_topics(spark, data_dir):
@@ -420,4 +432,15 @@ def duplicate_conflicts(spark, data_dir):
 
 def owner_concentration(spark, data_dir):
     """The owners holding most stars and their share of the catalogue."""
-    return delivery.owner_concentration(_processed_shared(spark, data_dir))
+    return delivery.owner_concentration(_processed_shared(spark, data_dir, "owner_login", "domain", "stars"))
+
+
+def owner_concentration_by_domain(spark, data_dir):
+    """How far each domain's stars are concentrated on few owners."""
+    return delivery.owner_concentration_by_domain(
+        _processed_shared(spark, data_dir, "owner_login", "domain", "stars"))
+
+
+def repo_survival(spark, data_dir):
+    """Share of each domain's repositories still maintained after each year of life."""
+    return delivery.repo_survival(_processed(spark, data_dir))

@@ -77,3 +77,57 @@ def owner_concentration(processed: DataFrame, k: int = 20) -> DataFrame:
                .withColumn("rank", rank)
                .select("rank", "owner_login", "nb_repos", "total_stars", "nb_domains", "stars_share_pct")
                .orderBy("rank", "owner_login"))
+
+
+def owner_concentration_by_domain(processed: DataFrame) -> DataFrame:
+    """Every owner's rank and share of a domain's stars, and the share held down to that rank.
+
+    Tied owners share a rank and a cumulative share; shares are percentages
+    of all stars of the domain, NULL if it has none.  Ranks are found over the
+    distinct star totals of a domain, far fewer than its owners, so the
+    window stays small where one domain holds much of the catalogue.
+    """
+    pairs = processed.groupBy("domain", "owner_login").agg(
+        F.count(F.lit(1)).alias("nb_repos"), F.sum("stars").alias("total_stars"))
+    domains = pairs.groupBy("domain").agg(F.sum("total_stars").alias("domain_stars"))
+    owners = pairs.filter(F.col("owner_login").isNotNull())
+    spread = owners.groupBy("owner_login").agg(F.count(F.lit(1)).alias("nb_domains"))
+    totals = owners.groupBy("domain", "total_stars").agg(F.count(F.lit(1)).alias("n"))
+    down_to = (Window.partitionBy("domain").orderBy(F.desc("total_stars"))
+                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    held = F.sum(F.col("n") * F.col("total_stars")).over(down_to)
+    ranks = totals.join(domains, "domain").select(
+        "domain", "total_stars",
+        (F.sum("n").over(down_to) - F.col("n") + 1).cast("int").alias("rank"),
+        F.try_divide(F.col("total_stars") * F.lit(100.0), F.col("domain_stars")).alias("stars_share_pct"),
+        F.try_divide(held * F.lit(100.0), F.col("domain_stars")).alias("cumulative_share_pct"))
+    return (owners.join(ranks, ["domain", "total_stars"]).join(spread, "owner_login")
+                  .select("domain", "owner_login", "rank", "nb_repos", "nb_domains", "total_stars",
+                          "stars_share_pct", "cumulative_share_pct"))
+
+
+def repo_survival(processed: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate per domain: percent of repositories maintained beyond each year of life.
+
+    Life runs from creation to the last push, in whole years of 365.25 days.
+    A stale repository has ended; any other is still maintained and only
+    known to have lived that long.  Rows without both dates, or pushed before
+    they were created, are left out.  Windows run over one row per domain and
+    year of life.
+    """
+    born, pushed = F.unix_micros("created_at"), F.unix_micros("pushed_at")
+    year = int(365.25 * 86400) * 1_000_000
+    lives = (processed.filter(pushed >= born)
+                      .select("domain", F.floor((pushed - born) / F.lit(year)).cast("int").alias("life_year"), "is_stale"))
+    known = lives.groupBy("domain", "life_year").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_stale")).alias("ended"))
+    longest = known.groupBy("domain").agg(F.max("life_year").alias("last"))
+    years = longest.select("domain", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("life_year"))
+    from_here = Window.partitionBy("domain").orderBy(F.desc("life_year"))
+    grid = (years.join(known, ["domain", "life_year"], "left")
+                 .na.fill(0, ["n", "ended"])
+                 .withColumn("at_risk", F.sum("n").over(from_here)))
+    so_far = Window.partitionBy("domain").orderBy("life_year")
+    factors = F.collect_list(F.lit(1.0) - F.col("ended") / F.col("at_risk")).over(so_far)
+    survival = F.aggregate(factors, F.lit(100.0), lambda share, factor: share * factor)
+    return grid.select("domain", "life_year", "at_risk", "ended", survival.alias("survival_pct"))

@@ -8,7 +8,7 @@ Rankings and running totals are windows over already aggregated tables
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -174,30 +174,29 @@ def stars_vs_forks(df: DataFrame) -> DataFrame:
     return df.select("full_name", "stars", "forks")
 
 
-def fact_with_dimensions(processed: DataFrame) -> DataFrame:
+# Dimension tables of the star schema: join keys, the attribute taken from the table, its name beside a fact.
+DIMENSIONS = {
+    "mart_domain": (["domain"], "stars_share_pct", "domain_stars_share_pct"),
+    "mart_language": (["language"], "avg_stars", "language_avg_stars"),
+    "mart_owner_type": (["owner_type"], "pct_active", "owner_type_pct_active"),
+    "mart_license": (["license"], "repos_share_pct", "license_repos_share_pct"),
+    "mart_star_tier": (["star_tier"], "avg_stars", "star_tier_avg_stars"),
+    "mart_creation_trend": (["created_year", "created_quarter"], "label", "trend_label"),
+}
+
+
+def fact_with_dimensions(stg: DataFrame, published: Mapping[str, DataFrame]) -> DataFrame:
     """Staging rows joined many-to-one to the published dimension tables.
 
-    The licence (at most 20 rows) and tier (at most five rows) dimensions
-    are broadcast by construction; the others are aggregates whose size is
-    only known at run time, so adaptive execution measures them and turns
-    the join into a broadcast when they are small.  Left joins keep every
-    fact row and a NULL key never matches.
+    ``published`` holds the stored tables named in ``DIMENSIONS``.  Spark
+    knows the size of a stored table when it plans, so it broadcasts the
+    small ones and facts are not shuffled on their hot keys.  Left joins
+    keep every fact row and a NULL key never matches.
     """
-    stg = marts.stg_repos(processed)
-    dims = [
-        (marts.mart_domain(processed), ["domain"], "stars_share_pct", "domain_stars_share_pct"),
-        (marts.mart_language(processed), ["language"], "avg_stars", "language_avg_stars"),
-        (marts.mart_owner_type(processed), ["owner_type"], "pct_active", "owner_type_pct_active"),
-        (marts.mart_license(processed), ["license"], "repos_share_pct", "license_repos_share_pct"),
-        (marts.mart_star_tier(processed), ["star_tier"], "avg_stars", "star_tier_avg_stars"),
-        (marts.mart_creation_trend(processed), ["created_year", "created_quarter"], "label", "trend_label"),
-    ]
     out = stg.select("full_name", "domain", "language", "owner_type", "license", "star_tier",
                      "stars", "created_year", "created_quarter")
-    bounded = {"license_repos_share_pct", "star_tier_avg_stars"}
-    for dim, keys, value, name in dims:
-        d = dim.select(*keys, F.col(value).alias(name))
-        out = out.join(F.broadcast(d) if name in bounded else d, keys, "left")
+    for table, (keys, value, name) in DIMENSIONS.items():
+        out = out.join(published[table].select(*keys, F.col(value).alias(name)), keys, "left")
     return out.select("full_name", "domain", "language", "owner_type", "license", "star_tier", "stars",
                       "domain_stars_share_pct", "language_avg_stars", "owner_type_pct_active",
                       "license_repos_share_pct", "star_tier_avg_stars", "trend_label")
@@ -210,8 +209,10 @@ def dimension_filter(fact: DataFrame, dim: DataFrame, keys: Sequence[str], predi
     return fact.join(dim.filter(predicate).select(*keys).distinct(), list(keys), "left_semi")
 
 
-def repos_in_top_domains(processed: DataFrame, n: int = 3) -> DataFrame:
-    """Staging rows whose domain ranks in the top ``n`` by stars (a one-way dimension filter)."""
-    stg = marts.stg_repos(processed)
-    return (dimension_filter(stg, domain_rank(processed), ["domain"], F.col("rank") <= n)
-            .select("full_name", "domain", "stars"))
+def repos_in_top_domains(stg: DataFrame, ranks: DataFrame, n: int = 3) -> DataFrame:
+    """Staging rows whose domain ranks in the top ``n`` by stars (a one-way dimension filter).
+
+    ``ranks`` is the result of ``domain_rank``, best read from a stored table,
+    whose size Spark knows when it plans the join.
+    """
+    return dimension_filter(stg, ranks, ["domain"], F.col("rank") <= n).select("full_name", "domain", "stars")

@@ -2,26 +2,28 @@
 
 A view holds optional value lists for domain, language, star tier and owner
 type, an inclusive creation-year range, active and stale toggles and an
-optional grouping.  Views form a small configuration table, so it is
-broadcast after a size check and each repository row is tested against
-every view inside the join; no repository row is shuffled to find its
-views.  Measures under a view are computed from repository rows
-pre-aggregated by the seven slicer attributes plus stars, which is the
-finest grain any view or grouping can tell apart.
+optional grouping.  Rows meet views through an equality join: a view is keyed
+by each value of one of its lists, or by a common key when it has none, and
+the remaining slicers are tested on the pairs that join.  Measures under a
+view are computed from repository rows pre-aggregated by the seven slicer
+attributes plus stars, which is the finest grain any view, grouping or
+median can tell apart.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.functions import scaled_sum
 from repolens.operators.measures import growth_against_previous_year
 
-# Largest number of saved views broadcast to the repository scan.
-MAX_BROADCAST_VIEWS = 100_000
 SLICER_ATTRIBUTES = ["domain", "language", "star_tier", "owner_type", "created_year", "is_active", "is_stale"]
 GROUPINGS = ("domain", "language", "owner_type", "star_tier", "created_year")
+# Attributes with a value list, and the list's column in a prepared view.
+LISTS = {"language": "v_languages", "domain": "v_domains", "star_tier": "v_star_tiers", "owner_type": "v_owner_types"}
 
 
 def _clean_list(c: Column) -> Column:
@@ -46,14 +48,13 @@ def view_predicate() -> Column:
         return F.col(list_col).isNull() | F.coalesce(F.array_contains(F.col(list_col), F.col(value)), F.lit(False))
 
     year = F.col("created_year")
-    return (in_list("v_domains", "domain")
-            & in_list("v_languages", "language")
-            & in_list("v_star_tiers", "star_tier")
-            & in_list("v_owner_types", "owner_type")
-            & (F.col("v_year_from").isNull() | F.coalesce(year >= F.col("v_year_from"), F.lit(False)))
+    cond = ((F.col("v_year_from").isNull() | F.coalesce(year >= F.col("v_year_from"), F.lit(False)))
             & (F.col("v_year_to").isNull() | F.coalesce(year <= F.col("v_year_to"), F.lit(False)))
             & (F.col("v_active").isNull() | (F.col("is_active") == F.col("v_active")))
             & (F.col("v_stale").isNull() | (F.col("is_stale") == F.col("v_stale"))))
+    for attribute, values in LISTS.items():
+        cond = cond & in_list(values, attribute)
+    return cond
 
 
 def slice_repos(df: DataFrame, domains=None, languages=None, star_tiers=None, owner_types=None,
@@ -80,71 +81,49 @@ def slice_repos(df: DataFrame, domains=None, languages=None, star_tiers=None, ow
     return df.filter(cond)
 
 
-def _views_side(views: DataFrame) -> DataFrame:
-    prepared = prepare_views(views)
-    n = views.count()
-    if n <= MAX_BROADCAST_VIEWS:
-        return F.broadcast(prepared)
-    return prepared
+def _key(attribute: str, value: Column) -> Column:
+    return F.struct(F.lit(attribute).alias("key_attribute"), value.alias("key_value"))
 
 
-# Largest number of (view, slicer cell) pairs broadcast back to the repository scan.
-MAX_BROADCAST_MATCHES = 2_000_000
+def match_views(rows: DataFrame, views: DataFrame) -> DataFrame:
+    """Every pair of a row (with the slicer attributes) and a view that selects it.
 
+    Each row carries one key per listed attribute and the common one; each
+    view has the keys of a single list, so a pair joins at most once.
+    """
+    common = F.array(_key("any", F.lit("")))
+    wanted = [F.transform(F.array_distinct(F.col(values)), partial(_key, attribute))
+              for attribute, values in LISTS.items()]
+    keyed_views = prepare_views(views).select("*", F.inline(F.coalesce(*wanted, common)))
+    own = F.array(*[_key(a, F.col(a)) for a in LISTS], _key("any", F.lit("")))
+    keyed_rows = rows.select("*", F.inline(own))
+    return (keyed_rows.join(keyed_views, ["key_attribute", "key_value"], "inner")
+                      .filter(view_predicate())
+                      .drop("key_attribute", "key_value"))
 
-def slice_detail_rows(stg: DataFrame, views: DataFrame, work_dir: str | None = None) -> DataFrame:
-    """One row per (view, repository) that the view's slicers select.
 
-    Views are tested against the distinct combinations of slicer attributes
-    (a table bounded by the attributes' cardinalities, not by the number of
-    repositories), and the matching (cell, view) pairs are joined back to
-    the repositories on the seven attributes.  The pairs are stored under
-    ``work_dir`` when given, which also yields their exact count: below
-    ``MAX_BROADCAST_MATCHES`` they are broadcast, so repository rows are
-    never shuffled and a cell holding a large share of them cannot skew a
-    reducer.
-    """
-    cells = stg.select(*SLICER_ATTRIBUTES).distinct()
-    matches = (cells.join(_views_side(views), view_predicate(), "inner")
-                    .select(*[F.col(c).alias(f"m_{c}") for c in SLICER_ATTRIBUTES], "filter_id"))
-    side = matches
-    if work_dir:
-        matches.write.mode("overwrite").parquet(work_dir)
-        side = matches.sparkSession.read.parquet(work_dir)
-        if side.count() <= MAX_BROADCAST_MATCHES:
-            side = F.broadcast(side)
-    rows = stg.select("full_name", *SLICER_ATTRIBUTES)
-    cond = None
-    for c in SLICER_ATTRIBUTES:
-        e = rows[c].eqNullSafe(side[f"m_{c}"])
-        cond = e if cond is None else cond & e
-    return rows.join(side, cond, "inner").select("filter_id", "full_name")
+def slice_detail_rows(stg: DataFrame, views: DataFrame) -> DataFrame:
+    """One row per (view, repository) that the view's slicers select."""
+    return match_views(stg.select("full_name", *SLICER_ATTRIBUTES), views).select("filter_id", "full_name")
 
 
 def _cells(stg: DataFrame) -> DataFrame:
-    """Repository rows combined by the slicer attributes, with the partial sums every
-    measure but the median needs (integer-scaled sums for the unrounded means)."""
+    """Repository rows combined by the slicer attributes and stars, with the partial sums
+    that measures need (integer-scaled sums for the unrounded means)."""
     org = F.coalesce(F.lower(F.col("owner_type")) == "organization", F.lit(False))
-    return (stg.groupBy(*SLICER_ATTRIBUTES)
+    return (stg.groupBy(*SLICER_ATTRIBUTES, "stars")
                .agg(F.count(F.lit(1)).alias("n"),
-                    F.sum("stars").alias("stars_sum"),
                     scaled_sum(F.col("fork_ratio"), 4).alias("fr_sum"),
                     F.count("fork_ratio").alias("fr_n"),
                     scaled_sum(F.col("popularity_score"), 1).alias("ps_sum"),
                     F.count("popularity_score").alias("ps_n"),
+                    F.count_if(F.col("is_active")).alias("active_n"),
+                    F.count_if(F.col("is_stale")).alias("stale_n"),
                     F.count_if(F.col("is_recently_updated")).alias("recent_n"),
                     F.count_if(org).alias("org_n"),
                     F.count_if(F.col("has_license")).alias("lic_n")))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str], prefix: str):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[f"{prefix}{c}"])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def _scaled_mean(total: str, count: str, scale: int) -> Column:
     n = F.sum(count)
     return F.when(n > 0, F.sum(total).cast("double") / (n.cast("double") * F.lit(float(10**scale))))
@@ -162,59 +141,41 @@ def slice_measures(stg: DataFrame, views: DataFrame) -> DataFrame:
     """Report measures for every saved view, under its slicers and grouping.
 
     A view without grouping yields one row even when it selects nothing
-    (``total_repos`` 0, other measures NULL).
+    (``total_repos`` 0, other measures NULL).  Cells meet views once.  Their
+    sums are then combined per (view, group, stars), so a view that selects
+    most of the catalogue spreads over many reducers, and the last step takes
+    the median from the star counts and every other measure from the sums.
     """
     cells = _cells(stg)
-    matched = cells.join(_views_side(views), view_predicate(), "inner").withColumn("group_value", _group_value())
-    n = F.sum("n")
-
-    def pct(col: Column) -> Column:
-        return F.sum(col).cast("double") * F.lit(100.0) / n.cast("double")
-
-    sums = (matched.groupBy("filter_id", "group_value")
-            .agg(n.alias("total_repos"),
-                 F.sum("stars_sum").alias("total_stars"),
-                 (F.sum("stars_sum").cast("double") / n.cast("double")).alias("avg_stars"),
-                 _scaled_mean("fr_sum", "fr_n", 4).alias("avg_fork_ratio"),
-                 _scaled_mean("ps_sum", "ps_n", 1).alias("avg_popularity_score"),
-                 pct(F.col("is_active").cast("long") * F.col("n")).alias("pct_active"),
-                 pct(F.col("is_stale").cast("long") * F.col("n")).alias("pct_stale"),
-                 pct(F.col("recent_n")).alias("pct_recently_updated"),
-                 pct(F.col("org_n")).alias("pct_org"),
-                 pct(F.col("lic_n")).alias("pct_with_license")))
-    # The median needs the star distribution: a (cell, stars) histogram joined on the cell key to
-    # the (cell, view, group) matches, then combined per (view, group, stars), a shuffle keyed by
-    # the star value too, so a view selecting most of the catalogue spreads over many reducers.
-    hist = stg.groupBy(*SLICER_ATTRIBUTES, "stars").agg(F.count(F.lit(1)).alias("n"))
-    pairs = matched.select(*[F.col(c).alias(f"m_{c}") for c in SLICER_ATTRIBUTES], "filter_id", "group_value")
-    by_stars = (hist.join(pairs, _null_safe_on(hist, pairs, SLICER_ATTRIBUTES, "m_"), "inner")
-                    .groupBy("filter_id", "group_value", "stars").agg(F.sum("n").alias("n")))
-    medians = by_stars.groupBy("filter_id", "group_value").agg(
-        F.percentile(F.col("stars").cast("double"), F.lit(0.5), F.col("n")).alias("median_stars"))
-    keyed = medians.select(F.col("filter_id").alias("k_filter_id"),
-                           F.col("group_value").alias("k_group_value"), "median_stars")
-    on = sums["filter_id"].eqNullSafe(keyed["k_filter_id"]) & sums["group_value"].eqNullSafe(keyed["k_group_value"])
-    measures = sums.join(keyed, on, "left").select(
-        "filter_id", "group_value", "total_repos", "total_stars", "avg_stars", "median_stars", "avg_fork_ratio",
-        "avg_popularity_score", "pct_active", "pct_stale", "pct_recently_updated", "pct_org", "pct_with_license")
-    # Ungrouped views that select nothing still get their one row.
-    ungrouped = views.filter(F.col("group_by").isNull()).select(
-        "filter_id", F.lit(None).cast("string").alias("group_value"))
-    empty = ungrouped.join(measures.select("filter_id"), "filter_id", "left_anti").select(
-        "filter_id", "group_value",
-        F.lit(0).cast("bigint").alias("total_repos"),
-        *[F.lit(None).cast(t).alias(c) for c, t in [
-            ("total_stars", "bigint"), ("avg_stars", "double"), ("median_stars", "double"),
-            ("avg_fork_ratio", "double"), ("avg_popularity_score", "double"), ("pct_active", "double"),
-            ("pct_stale", "double"), ("pct_recently_updated", "double"), ("pct_org", "double"),
-            ("pct_with_license", "double")]])
-    return measures.unionByName(empty)
+    sums = [c for c in cells.columns if c not in (*SLICER_ATTRIBUTES, "stars")]
+    by_stars = (match_views(cells, views)
+                .groupBy("filter_id", _group_value().alias("group_value"), "stars")
+                .agg(*[F.sum(c).alias(c) for c in sums]))
+    n, stars = F.sum("n"), F.sum(F.col("stars") * F.col("n"))
+
+    def pct(count: str) -> Column:
+        return F.sum(count).cast("double") * F.lit(100.0) / n.cast("double")
+
+    measures = by_stars.groupBy("filter_id", "group_value").agg(
+        n.alias("total_repos"),
+        stars.alias("total_stars"),
+        (stars.cast("double") / n.cast("double")).alias("avg_stars"),
+        F.percentile(F.col("stars").cast("double"), F.lit(0.5), F.col("n")).alias("median_stars"),
+        _scaled_mean("fr_sum", "fr_n", 4).alias("avg_fork_ratio"),
+        _scaled_mean("ps_sum", "ps_n", 1).alias("avg_popularity_score"),
+        pct("active_n").alias("pct_active"),
+        pct("stale_n").alias("pct_stale"),
+        pct("recent_n").alias("pct_recently_updated"),
+        pct("org_n").alias("pct_org"),
+        pct("lic_n").alias("pct_with_license"))
+    ungrouped = views.filter(F.col("group_by").isNull()).select("filter_id").distinct()
+    return measures.join(ungrouped, "filter_id", "full").withColumn(
+        "total_repos", F.coalesce("total_repos", F.lit(0).cast("bigint")))
 
 
 def slice_yoy_growth(stg: DataFrame, views: DataFrame) -> DataFrame:
     """Year-over-year growth of created repositories within each saved view."""
     cells = stg.filter(F.col("created_year").isNotNull()).groupBy(*SLICER_ATTRIBUTES).agg(
         F.count(F.lit(1)).alias("n"))
-    counts = (cells.join(_views_side(views), view_predicate(), "inner")
-                   .groupBy("filter_id", "created_year").agg(F.sum("n").alias("nb_repos")))
+    counts = match_views(cells, views).groupBy("filter_id", "created_year").agg(F.sum("n").alias("nb_repos"))
     return growth_against_previous_year(counts, ["filter_id"])

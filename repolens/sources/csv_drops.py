@@ -61,18 +61,20 @@ def parse_records(drops: DataFrame) -> DataFrame:
 
     Returns one row per data record: ``file_name``, the file's ``header``
     (list of names), ``record_no`` (position among the file's records, from
-    1) and ``fields`` (unquoted values, in file column order).
+    1) and ``fields`` (unquoted values, in file column order).  Other
+    columns of ``drops`` stay with the rows of their file.
     """
-    recs = drops.select("file_name", F.filter(_records(F.col("body")), lambda r: ~_is_blank(r)).alias("recs"))
+    kept = [c for c in drops.columns if c != "body"]
+    recs = drops.select(*kept, F.filter(_records(F.col("body")), lambda r: ~_is_blank(r)).alias("recs"))
     with_header = recs.select(
-        "file_name",
+        *kept,
         F.coalesce(F.transform(_fields(F.try_element_at("recs", F.lit(1))), _unquote),
                    F.array().cast("array<string>")).alias("header"),
         F.slice("recs", 2, F.greatest(F.size("recs") - 1, F.lit(0))).alias("data"),
     ).filter(F.col("header").isNotNull())
-    rows = with_header.select("file_name", "header", F.posexplode("data").alias("pos", "record"))
+    rows = with_header.select(*kept, "header", F.posexplode("data").alias("pos", "record"))
     return rows.select(
-        "file_name", "header",
+        *kept, "header",
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
         F.transform(_fields(F.col("record")), _unquote).alias("fields"),
     )
@@ -100,4 +102,4 @@ def records_to_columns(parsed: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
         idx = F.array_position(F.col("header"), F.lit(header))
         value = F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
         cols.append(null_if_missing(value, tokens).alias(name))
-    return parsed.select("file_name", "record_no", *cols)
+    return parsed.select(*[c for c in parsed.columns if c not in ("header", "fields")], *cols)

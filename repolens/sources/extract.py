@@ -36,11 +36,11 @@ def raw_from_drops(drops: DataFrame, extracted_at: str | None = None,
     the file's rank shifted left by 32 bits plus the record number.
     """
     stamp = extracted_at or run_timestamp()
-    ranks = file_ranks(drops, list(order))
-    rows = records_to_columns(parse_records(drops.select("file_name", "body")))
+    # Ranks meet whole files, one row each, so no parsed row is shuffled for them.
+    ranked = drops.select("file_name", "body").join(file_ranks(drops, list(order)), "file_name", "inner")
+    rows = records_to_columns(parse_records(ranked))
     src_row = F.shiftleft(F.col("file_rank"), RECORD_BITS) + F.col("record_no")
-    return (rows.join(ranks, "file_name", "inner")
-                .withColumn("src_row", src_row)
+    return (rows.withColumn("src_row", src_row)
                 .withColumn("extracted_at", F.lit(stamp))
                 .withColumn("source_file", F.col("file_name"))
                 .select(*RAW_COLUMNS))
