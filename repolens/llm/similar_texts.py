@@ -26,7 +26,7 @@ from repolens.llm.shared import components, saved
 
 SLOT_BITS = 20
 FREQUENT_SHARE = 1e-5  # of all shingles; at most 1 / share slots can be frequent
-SKETCH_BITS = 1024
+SKETCH_BITS = 1024  # at least; larger sets have a bit or more per shingle, as a full sketch turns nothing down
 FRAGMENT_BITS = 2
 MARK_BITS = 27  # of the filter that names documents to read again: 16 MB
 
@@ -78,20 +78,21 @@ def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 text, key = _sets(texts, shingle)
                 edges = np.searchsorted(text, np.arange(len(texts) + 1))
                 n = np.diff(edges)
-                bit = text * SKETCH_BITS + (key % np.uint64(SKETCH_BITS)).astype(np.int64)
-                odd = (np.bincount(bit, minlength=len(texts) * SKETCH_BITS) & 1).astype(np.uint8)
+                width = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64))
+                base = np.concatenate([[0], np.cumsum(width)])
+                bit = base[text] + (key % width[text].astype(np.uint64)).astype(np.int64)
+                odd = (np.bincount(bit, minlength=base[-1]) & 1).astype(np.uint8)
                 sketch = np.packbits(odd).view(np.int64)
                 order = np.lexsort((key, classes.value[(key >> np.uint64(64 - SLOT_BITS)).astype(np.int64)], text))
                 rank = np.arange(len(text)) - edges[text]
                 early = rank <= n[text] - (percent * n[text] + 99) // 100
                 ends = np.concatenate([[0], np.cumsum(np.bincount(text[early], minlength=len(texts)))])
-                width = SKETCH_BITS // 64
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(at, len(texts)),
                         pa.array(_totals(W.mix(key ^ np.uint64(shingle)), edges).view(np.int64)),
                         pa.array(n),
-                        pa.ListArray.from_arrays(pa.array(np.arange(0, len(sketch) + 1, width, dtype=np.int32)), pa.array(sketch)),
+                        pa.ListArray.from_arrays(pa.array((base // 64).astype(np.int32)), pa.array(sketch)),
                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(key[order][early].view(np.int64))),
                     ],
                     ["id", "node", "n", "sketch", "early"],
@@ -133,10 +134,19 @@ def _room(n: str, i: str, m: str, j: str, percent: int) -> Column:
 
 
 def _close(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and sketches leave room for a similarity of ``percent``."""
+    """Whether sizes and sketches leave room for a similarity of ``percent``.
+
+    A sketch of twice the other's length is folded in half first; pairs further apart in length are not judged by it.
+    """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
+    x, y = F.col(f"{a}.sketch"), F.col(f"{b}.sketch")
+    short, long = F.least(F.size(x), F.size(y)), F.greatest(F.size(x), F.size(y))
+    word = lambda sketch, i: F.get(sketch, i).bitwiseXOR(F.coalesce(F.get(sketch, i + short), F.lit(0)))
+    apart = F.aggregate(
+        F.sequence(F.lit(0), short - 1), F.lit(0), lambda total, i: total + F.bit_count(word(x, i).bitwiseXOR(word(y, i)))
+    )
+    sizes = 100 * F.least(n, m) >= percent * F.greatest(n, m)
+    return sizes & ((long > 2 * short) | ((100 + percent) * apart <= (100 - percent) * (n + m)))
 
 
 def _marks(ids: DataFrame) -> np.ndarray:

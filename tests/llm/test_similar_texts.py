@@ -33,7 +33,7 @@ def near_copies(seed):
     """Texts made up for the test: copies of a few base texts with a few words changed."""
     rng = random.Random(seed)
     texts = []
-    for size in (6, 12, 30, 90, 250):
+    for size in (6, 12, 30, 90, 250, 2051):  # copies of the longest have 2048 shingles or a few more
         base = [f"w{rng.randrange(400)}" for _ in range(size)]
         for _ in range(24):
             copy = list(base)
