@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from repolens.functions import null_if_missing
 from repolens.schema import HEADER_TO_COLUMN, MISSING_TOKENS
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+# Text after a closing quote belongs to the field; a quote that is never closed runs to the end of the file.
+_QUOTED = r'"(?:[^"]++|"")*+(?:"[^,\r\n]*+|\z)'
+_QUOTED_PARTS = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)\z'
 _PLAIN_IN_BODY = r'(?:[^,"\r\n][^,\r\n]*+)?'
 _PLAIN_IN_RECORD = r'(?:[^,"][^,]*+)?'
 _FIELD_IN_BODY = f"(?:{_QUOTED}|{_PLAIN_IN_BODY})"
@@ -47,9 +49,8 @@ def _fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner, rest = (F.regexp_extract(field, _QUOTED_PARTS, part) for part in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def _is_blank(record: Column) -> Column:

@@ -54,6 +54,17 @@ def test_tricky_file(spark):
     assert rows[0].src_row < rows[1].src_row < rows[2].src_row
 
 
+def test_malformed_quotes_lose_no_text(spark):
+    # Made-up damaged records: text after a closing quote, quotes inside plain text, quotes never closed.
+    records = ['"Go"x,1', 'a"b,"c"d"e', 'a,"b""', '"open,1\nnext,2', '"', '"a"b","c"']
+    bodies = {f"{i}.csv": f"one,two\n{record}" for i, record in enumerate(records)}
+    drops = spark.createDataFrame(list(bodies.items()), "file_name string, body string")
+    got = {}
+    for r in parse_records(drops).collect():
+        got.setdefault(r.file_name, []).append(r.fields)
+    assert got == {name: list(csv.reader(io.StringIO(body, newline="")))[1:] for name, body in bodies.items()}
+
+
 def test_src_row_follows_file_name_then_position(spark):
     header = ",".join(HEADER_TO_COLUMN)
     body = header + "\n" + "\n".join(",".join([f"d{i}"] + ["x"] * 20) for i in range(3)) + "\n"
