@@ -10,22 +10,24 @@ partial output: no file is loaded twice and none is skipped.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repolens.schema import RAW_COLUMNS
 from repolens.sources.csv_drops import parse_records, records_to_columns
+from repolens.sources.extract import file_ranks, run_timestamp
 
 # src_row = batch number (high bits) | file rank within the batch | record number.
-FILE_BITS = 16
-RECORD_BITS = 24
+# A text value is shorter than 2^31 bytes and a record takes two at least, so a file's records fit.
+FILE_BITS = 12
+RECORD_BITS = 30
 
 
 def drop_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Delivered files as a stream: ``file_name``, ``delivered_at`` (arrival time) and ``body``."""
+    if files_per_batch >= 1 << FILE_BITS:
+        raise ValueError(f"files_per_batch must be below {1 << FILE_BITS}")
     return (spark.readStream.format("text")
                  .option("wholetext", "true")
                  .option("maxFilesPerTrigger", files_per_batch)
@@ -36,16 +38,13 @@ def drop_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
 
 
 def _batch_rows(batch: DataFrame, batch_id: int) -> DataFrame:
-    stamp = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
-    ranks = batch.select(
-        "file_name",
-        F.row_number().over(Window.orderBy("delivered_at", "file_name")).cast("bigint").alias("file_rank"))
-    rows = records_to_columns(parse_records(batch.select("file_name", "body")))
+    # Ranks meet whole files, one row each, so no parsed row is shuffled for them.
+    ranked = batch.select("file_name", "body").join(file_ranks(batch, ["delivered_at", "file_name"]), "file_name", "inner")
+    rows = records_to_columns(parse_records(ranked))
     src_row = (F.shiftleft(F.lit(batch_id + 1).cast("bigint"), FILE_BITS + RECORD_BITS)
                + F.shiftleft(F.col("file_rank"), RECORD_BITS) + F.col("record_no"))
-    return (rows.join(ranks, "file_name", "inner")
-                .select(src_row.alias("src_row"), *RAW_COLUMNS[1:-2],
-                        F.lit(stamp).alias("extracted_at"), F.col("file_name").alias("source_file")))
+    return rows.select(src_row.alias("src_row"), *RAW_COLUMNS[1:-2],
+                       F.lit(run_timestamp()).alias("extracted_at"), F.col("file_name").alias("source_file"))
 
 
 def start_drop_ingest(stream: DataFrame, raw_dir: str, checkpoint: str,

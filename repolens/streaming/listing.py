@@ -39,9 +39,18 @@ def _paths(out_dir: str) -> dict[str, str]:
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Rows that earlier batches stored; None before the first batch.
+
+    Only a missing folder means that there is no history: any other read
+    error stops the batch, which would otherwise let repeats in.
+    """
+    if batch_id == 0:
+        return None
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return df.filter(F.col("batch_id") < batch_id)
 
