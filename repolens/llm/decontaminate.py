@@ -1,10 +1,11 @@
 """Passages of test items inside training documents, edited copies included.
 
-Runs of a few words that an item shares with a document are seeds. Of an item's runs only the rare ones
-count: those that not many more documents hold than its rarest. Around its seeds the document's passage is
-aligned with the item word by word (Smith-Waterman), which tolerates replaced, added and lost words.
+Runs of a few words that an item shares with a document are seeds. Around its seeds the document's passage is
+aligned with the item word by word (Smith-Waterman), which tolerates replaced, added and lost words. Every pair
+that shares a seed is judged on its own, however many other documents hold the same words; only passages with too
+few of the item's words to reach the least similarity are passed over.
 
-Items are compared with all documents in blocks of bounded size, so documents are read a few times but never
+Items are compared with all documents in blocks of bounded size, so documents are read once per block but never
 shuffled.
 """
 
@@ -22,7 +23,6 @@ from repolens.llm import words as W
 
 SEED_WORDS = 5
 BLOCK_ITEM_BYTES = 16 << 20
-RARE_FACTOR = 4
 LEAST_SIMILARITY = 0.6
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -65,6 +65,15 @@ def similarity(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
+def _best_passage(item: np.ndarray, text: np.ndarray, shifts: np.ndarray, least: float) -> tuple[float, int]:
+    """Similarity and first word of the passage with most seeds; 0 if it cannot reach ``least``."""
+    places, count = np.unique(shifts, return_counts=True)
+    start, slack = int(places[count.argmax()]), len(item) // 2
+    passage = text[max(0, start - slack) : start + len(item) + slack]
+    possible = np.isin(item, passage).sum() / len(item) >= least  # no more words can match
+    return similarity(item, passage) if possible else 0.0, max(0, start)
+
+
 def _hits(words: W.Words, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text, start, key = W.runs(words, SEED_WORDS)
     at = np.searchsorted(seeds, key)
@@ -72,28 +81,23 @@ def _hits(words: W.Words, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return text[hit], (start - words.rows[text])[hit], key[hit]
 
 
-def _rare(docs: DataFrame, items: Items) -> Items:
-    """The items with those seeds that are rare for their item."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.unique(items.seeds))
+def _ranges(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges ``lo[i]`` to ``hi[i]``: (i, number)."""
+    which = np.repeat(np.arange(len(lo)), hi - lo)
+    return which, np.arange(len(which)) - np.repeat(np.cumsum(hi - lo) - hi, hi - lo)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for _, texts in W.blocks(batch.column(1)):
-                text, _, key = _hits(W.split(texts, lower=True), shared.value)
-                pairs = np.unique(np.stack([text, np.searchsorted(shared.value, key)], 1), axis=0)
-                seen += np.bincount(pairs[:, 1], minlength=len(seen))
-        some = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], ["seed", "n"])
-
-    documents = np.zeros(len(shared.value), np.int64)
-    for row in docs.mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n")).collect():
-        documents[row["seed"]] = row["n"]  # one row per seed of the block at most
-    held = documents[np.searchsorted(shared.value, items.seeds)]
-    rarest = np.full(len(items.ids), np.iinfo(np.int64).max)
-    np.minimum.at(rarest, items.item[held > 0], held[held > 0])
-    keep = (held > 0) & (held <= RARE_FACTOR * np.minimum(rarest[items.item], 1 << 60))
-    return items._replace(seeds=items.seeds[keep], item=items.item[keep], place=items.place[keep])
+
+def _candidates(items: Items, place: np.ndarray, key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every item that shares a seed with a text, and per shared seed the word of the text where the item would start."""
+    order = np.argsort(key, kind="stable")
+    place, key = place[order], key[order]
+    held = np.unique(key)
+    _, seed = _ranges(np.searchsorted(items.seeds, held), np.searchsorted(items.seeds, held, "right"))
+    seed = seed[np.argsort(items.item[seed], kind="stable")]
+    found, first = np.unique(items.item[seed], return_index=True)
+    for i, own in zip(found.tolist(), np.split(seed, first[1:]), strict=True):
+        which, at = _ranges(np.searchsorted(key, items.seeds[own]), np.searchsorted(key, items.seeds[own], "right"))
+        yield i, place[at] - items.place[own][which]
 
 
 def _aligned(docs: DataFrame, items: Items, item_type: str, least: float) -> DataFrame:
@@ -101,29 +105,21 @@ def _aligned(docs: DataFrame, items: Items, item_type: str, least: float) -> Dat
     id_type = docs.schema["id"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, words_of, seeds, item_of, place_of = shared.value
+        items = shared.value
         for batch in batches:
             rows, items_hit, starts, scores = [], [], [], []
-            for at, texts in W.blocks(batch.column(1)) if len(seeds) else ():
+            for at, texts in W.blocks(batch.column(1)):
                 words = W.split(texts, lower=True)
-                text, place, key = _hits(words, seeds)
-                lo, hi = np.searchsorted(seeds, key), np.searchsorted(seeds, key, "right")
-                many = np.repeat(np.arange(len(key)), hi - lo)
-                seed = np.arange(len(many)) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + lo[many]
-                shifts = np.stack([text[many], item_of[seed], place[many] - place_of[seed]], 1)
-                shifts, count = np.unique(shifts, axis=0, return_counts=True)
-                order = np.lexsort((-count, shifts[:, 1], shifts[:, 0]))  # the shift with most seeds first
-                _, first = np.unique(shifts[order][:, :2], axis=0, return_index=True)
-                for t, i, shift in shifts[order][first].tolist():
-                    own, slack = words_of[i], len(words_of[i]) // 2
-                    a = words.rows[t] + max(0, shift - slack)
-                    b = min(words.rows[t + 1], words.rows[t] + shift + len(own) + slack)
-                    score = similarity(own, words.hashes[a:b])
-                    if score >= least:
-                        rows.append(t + at)
-                        items_hit.append(ids[i])
-                        starts.append(max(0, shift))
-                        scores.append(score)
+                text, place, key = _hits(words, items.seeds)
+                hit = np.unique(text)
+                for t, a, b in zip(hit.tolist(), np.searchsorted(text, hit), np.searchsorted(text, hit, "right"), strict=True):
+                    for i, shifts in _candidates(items, place[a:b], key[a:b]):
+                        score, start = _best_passage(items.words[i], words.hashes[words.rows[t] : words.rows[t + 1]], shifts, least)
+                        if score >= least:
+                            rows.append(t + at)
+                            items_hit.append(items.ids[i])
+                            starts.append(start)
+                            scores.append(score)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items_hit, kind), pa.array(starts, pa.int64()), pa.array(scores, pa.float64())],
                 ["id", "item", "start", "similarity"],
@@ -152,7 +148,7 @@ def find_leaks(
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         own = _items(rows) if rows else None
         if own is not None and len(own.seeds):
-            found.append(_aligned(docs, _rare(docs, own), items.schema["item"].dataType.simpleString(), least))
+            found.append(_aligned(docs, own, items.schema["item"].dataType.simpleString(), least))
     if not found:
         item = F.lit(None).cast(items.schema["item"].dataType)
         return docs.limit(0).select("id", item.alias("item"), F.lit(0).cast("long").alias("start"), F.lit(0.0).alias("similarity"))

@@ -133,6 +133,16 @@ def test_benchmark_passages_are_found_in_edited_form(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0 == decontaminate.find_leaks(docs.limit(0), benchmark).count()
 
 
+def test_edited_copies_are_found_however_often_they_repeat(spark):
+    # Made-up words: one whole copy of each item beside ten equal copies with another word, or cut short.
+    item, other = ([f"{name}{i}" for i in range(40)] for name in ("word", "term"))
+    copies = [item] + [[*item[:20], "new", *item[21:]]] * 10 + [other] + [other[:30]] * 10
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(other))], "item_id long, text string")
+    found = decontaminate.find_leaks(documents(spark, [" ".join(x) for x in copies]), benchmark).collect()
+    assert [r["similarity"] for r in sorted(found, key=lambda r: r["id"])] == [1.0] + [77 / 80] * 10 + [1.0] + [0.75] * 10
+    assert decontaminate.find_leaks(documents(spark, ["these words are in no item"]), benchmark).count() == 0
+
+
 def test_pipeline_stages_keep_the_document_columns(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
