@@ -11,6 +11,7 @@ shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -53,25 +54,42 @@ def _items(rows: list) -> Items:
     return Items(ids, words, seeds[order], item[order], place[order])
 
 
-def similarity(item: np.ndarray, passage: np.ndarray) -> float:
-    """Best local alignment score of two word sequences, as a share of the item's own score."""
-    steps = np.arange(len(passage) + 1) * -GAP
-    row, best = np.zeros(len(passage) + 1, np.int64), 0
-    for word in item:
-        across = row[:-1] + np.where(passage == word, MATCH, MISMATCH)
-        row = np.maximum(np.append(0, np.maximum(across, row[1:] + GAP)), 0)
+def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
+    """Best local alignment of two word sequences: its score as a share of the item's own, and the item's first word in the passage.
+
+    A cell holds its score above 32 bits that tell where the item would start, so that of equal scores the first
+    place counts.
+    """
+    one = 1 << 32
+    places = np.arange(len(passage), -1, -1)
+    steps = places[::-1] * (-GAP * one)
+    row, best = places, 0
+    for at, word in enumerate(item, 1):
+        across = row[:-1] + np.where(passage == word, MATCH * one, MISMATCH * one)
+        row = np.maximum(np.append(0, np.maximum(across, row[1:] + GAP * one)), places + at)
         row = np.maximum.accumulate(row + steps) - steps  # gaps in the item
         best = max(best, int(row.max()))
-    return best / (MATCH * len(item))
+    return (best >> 32) / (MATCH * len(item)), len(passage) - best % one
 
 
 def _best_passage(item: np.ndarray, text: np.ndarray, shifts: np.ndarray, least: float) -> tuple[float, int]:
-    """Similarity and first word of the passage with most seeds; 0 if it cannot reach ``least``."""
-    places, count = np.unique(shifts, return_counts=True)
-    start, slack = int(places[count.argmax()]), len(item) // 2
-    passage = text[max(0, start - slack) : start + len(item) + slack]
-    possible = np.isin(item, passage).sum() / len(item) >= least  # no more words can match
-    return similarity(item, passage) if possible else 0.0, max(0, start)
+    """Similarity and first word of the passage closest to the item; 0 if none can reach ``least``.
+
+    Around each seed lies as much text as an alignment that reaches ``least`` can span; where such places overlap
+    they are aligned as one.
+    """
+    slack = math.ceil(MATCH * len(item) * (1 - least) / -GAP)
+    shifts = np.unique(shifts)
+    cuts = np.flatnonzero(np.diff(shifts) > len(item) + 2 * slack) + 1
+    best, start = 0.0, 0
+    for place in np.split(shifts, cuts):
+        a = max(0, int(place[0]) - slack)
+        passage = text[a : int(place[-1]) + len(item) + slack]
+        if np.isin(item, passage).sum() / len(item) >= least:  # no more words can match
+            score, first = align(item, passage)
+            if score > best:
+                best, start = score, max(0, a + first)
+    return best, start
 
 
 def _hits(words: W.Words, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,7 +122,7 @@ def _aligned(docs: DataFrame, items: Items, item_type: str, least: float) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(items)
     id_type = docs.schema["id"].dataType.simpleString()
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for batch in batches:
             rows, items_hit, starts, scores = [], [], [], []
@@ -126,7 +144,7 @@ def _aligned(docs: DataFrame, items: Items, item_type: str, least: float) -> Dat
             )
 
     kind = pa.string() if item_type == "string" else pa.int64()
-    return docs.mapInArrow(align, f"id {id_type}, item {'string' if item_type == 'string' else 'bigint'}, start bigint, similarity double")
+    return docs.mapInArrow(search, f"id {id_type}, item {'string' if item_type == 'string' else 'bigint'}, start bigint, similarity double")
 
 
 def find_leaks(
@@ -135,8 +153,8 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold a test item: ``id``, ``item``, ``start`` (word) and ``similarity``.
 
-    One row per document row and item, for the passage with most seeds, if its alignment reaches ``least`` of
-    the item's own score. Words are compared with A-Z in lower case. Null and empty texts match nothing, and
+    One row per document row and item, for the closest passage that shares five words in a row with the item, if its
+    alignment reaches ``least`` of the item's own score. Words are compared with A-Z in lower case. Null and empty texts match nothing, and
     items of fewer than five words have no seeds.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -143,6 +143,16 @@ def test_edited_copies_are_found_however_often_they_repeat(spark):
     assert decontaminate.find_leaks(documents(spark, ["these words are in no item"]), benchmark).count() == 0
 
 
+def test_the_closest_of_several_passages_counts(spark):
+    # Made-up words: a quote of the item's first 22 words, and the whole item with every eighth word replaced.
+    item, filler = [f"word{i}" for i in range(40)], [f"filler{i}" for i in range(300)]
+    copy = ["other" if i % 8 == 7 else word for i, word in enumerate(item)]
+    texts = [[*item[:22], *filler[:gap], *copy] for gap in (300, 10)] + [[*copy, *filler, *item[:22]]]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontaminate.find_leaks(documents(spark, [" ".join(x) for x in texts]), benchmark).collect()
+    assert {r["id"]: (r["start"], r["similarity"]) for r in found} == {0: (322, 0.825), 1: (32, 0.825), 2: (0, 0.825)}
+
+
 def test_pipeline_stages_keep_the_document_columns(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
