@@ -6,7 +6,7 @@ streams are aligned item by item: differing texts become slots, runs of one path
 one of them has is optional. Every task aligns its own pages, and wrappers are then aligned with each other, so
 a host with a third of all pages is spread over all tasks.
 
-Elements named for menus, adverts, comments and the like never hold main text. Of the other items of a host's wrapper,
+Elements named for menus, adverts, comments and the like hold no main text, unless the page's article is in them. Of the other items of a host's wrapper,
 those inside an article are its content; where it has no article, all slots are, and fixed texts are the host's own.
 """
 
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -39,11 +40,17 @@ BLOCKS = frozenset(
     " header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 SIDE_ELEMENTS = frozenset("nav footer aside form dialog".split())
-#: Words in class, id and role that mark what is not main text.
+#: Elements that are never told from main text by their names.
+FRAMES = frozenset("html body main article".split())
+#: Whole names in class, id and role that mark what is not main text.
 SIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer"
     " login masthead menu modal nav navbar navigation newsletter notice popup promo related replies respond search share"
-    " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
+    " ad-banner ad-container comment-form comment-list comment-section comments-area comments-section cookie-banner cookie-consent"
+    " cookie-notice footer-widgets main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup post-navigation"
+    " related-articles related-posts search-form share-buttons side-bar site-footer site-navigation social-links social-share"
+    " widget-area".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 MERGE_WAYS = 64
@@ -53,20 +60,55 @@ LEAST_PAGES = 3  # that must agree before a text counts as the host's own
 def _is_side(name: str, attributes: str, in_article: bool) -> bool:
     if name in SIDE_ELEMENTS or (name == "header" and not in_article):
         return True
+    if name in FRAMES:
+        return False
     named = " ".join(next(filter(None, m.groups()), "") for m in NAME.finditer(attributes)) if "=" in attributes else ""
-    return any(word in SIDE_NAMES for word in re.split(r"[^a-z]+", named.lower()))
+    return any(word in SIDE_NAMES for word in named.lower().replace("_", "-").split())
+
+
+class Block(NamedTuple):
+    """A text, the path of elements around it, and the numbers of the innermost side element and article (0: none)."""
+
+    path: str
+    text: str
+    side: int
+    article: int
+
+
+def _main_blocks(found: list[Block], around: list[int], outer: list[int]) -> list[Block]:
+    """The blocks outside side elements, where those around the page's article do not count as such.
+
+    An article in a side element is the page's own if none stands outside and it is longer than all text outside.
+    ``around`` has the side element around each article, ``outer`` that around each side element.
+    """
+    clear = [x for x in found if not x.side]
+    if len(around) == 1 or any(x.article for x in clear):
+        return clear
+    sizes = [0] * len(around)
+    for x in found:
+        if x.side == around[x.article]:
+            sizes[x.article] += len(x.text)
+    largest = max(range(1, len(around)), key=sizes.__getitem__)
+    if sizes[largest] <= sizes[0]:
+        return clear
+    side, holders = around[largest], {0}
+    while side:
+        holders.add(side)
+        side = outer[side]
+    return [x for x in found if x.side in holders]
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
     """(path, text) of every block that may hold main text, in page order."""
-    found: list[tuple[str, str]] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]  # element, side, article
+    found: list[Block] = []
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # element, side element, article
+    around, outer = [0], [0]
     text: list[str] = []
 
     def close_block() -> None:
         words = html.unescape("".join(text)).split()
-        if words and not stack[-1][1]:
-            found.append(("/".join(x[0] for x in stack), " ".join(words)))
+        if words:
+            found.append(Block("/".join(x[0] for x in stack), " ".join(words), *stack[-1][1:]))
         text.clear()
 
     at = 0
@@ -83,15 +125,20 @@ def blocks(page: str) -> list[tuple[str, str]]:
             if stack[-1][0] in HEADINGS or (name == "li" and stack[-1][0] == "li"):
                 stack.pop()  # a new block ends an open paragraph
             _, side, article = stack[-1]
-            article = article or name in ("article", "main")
+            if name in ("article", "main"):
+                article = len(around)
+                around.append(side)
             if name != "hr":
-                stack.append((name, side or _is_side(name, m[4], article), article))
+                if _is_side(name, m[4], article > 0):
+                    outer.append(side)
+                    side = len(outer) - 1
+                stack.append((name, side, article))
         elif any(x[0] == name for x in stack):
             while stack.pop()[0] != name:
                 pass
     text.append(page[at:])
     close_block()
-    return found
+    return [(x.path, x.text) for x in _main_blocks(found, around, outer)]
 
 
 def _key(text: str) -> str:

@@ -113,6 +113,21 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_text(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="has-sidebar widget"><article>{}</article></body>',
+        '<div class="content no-sidebar"><p>{}</div><div class="sidebar">Side</div>',
+        '<div id="menu"><main role="search">{}</main></div><p>Short',
+        '<main><div class="widget"><article>{}</article></div></main><div class="comments"><article>I agree</article></div>',
+        '<article class="comment">{}</article><div class="comments_area"><article>I agree, and at some length</article></div>',
+        '<p>{}</p><div class="related-posts"><article>Other</article></div>',
+    ],
+)
+def test_names_never_hide_the_article(page):
+    assert html_text.main_text(page.format("The text of the page"), "[]", 0).removesuffix("\n\nShort") == "The text of the page"
+
+
 def test_benchmark_passages_are_found_in_edited_form(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefghij", k=5))
