@@ -128,6 +128,19 @@ def test_names_never_hide_the_article(page):
     assert html_text.main_text(page.format("The text of the page"), "[]", 0).removesuffix("\n\nShort") == "The text of the page"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><meta charset=utf-8><title>No</title><style>p{{}}</style><body><p>{}",
+        "<head><title>No</title></head><p>{}",
+        '<svg class="a>b"/><p>{}<svg><title>No</title></svg>',
+        "<svg/>{}<svg />",
+    ],
+)
+def test_open_heads_and_empty_drawings_hide_no_text(page):
+    assert html_text.main_text(page.format("The text of the page"), "[]", 0) == "The text of the page"
+
+
 def test_benchmark_passages_are_found_in_edited_form(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefghij", k=5))
