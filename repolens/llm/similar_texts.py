@@ -8,8 +8,8 @@ pair, so that no task needs a long text's whole set.
 Equal sets are one node from the start. Of the documents that share an early shingle, one hub is
 compared with all others first, which joins large groups of near copies without pairing them all. What
 hubs have left apart is compared next. A parity sketch, one bit per shingle hash, bounds the difference
-of two sets from below and turns down most pairs before their sets are read. No link is lost: both
-bounds hold for every pair.
+of two sets from below and turns down most pairs before their sets are read. No link between
+groups is lost: both bounds hold for every pair. Links within a group are not all looked for.
 """
 
 from __future__ import annotations
@@ -211,6 +211,8 @@ def similar_groups(
     named by its smallest id. Null texts and texts without words have no shingles and link with
     nothing. Equal ids are one document. A row without an id links with nothing and has a null
     component. Sets are told apart by 64-bit hashes.
+
+    The result is groups, not links: texts that others already join are not compared with each other.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = saved(_described(docs, shingle, percent))
