@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from repolens.llm import bpe, decontaminate, exact_dedup, html_text, quality, repeated_lines, repeated_passages, sharding, similar_texts, toxicity
+from repolens.llm import bpe, decontaminate, exact_dedup, html_text, near_vectors, quality, ranked_search, repeated_lines, repeated_passages, sharding, similar_texts, toxicity, vectors, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +85,40 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold an item of the benchmark, with the place and closeness of the passage."""
     out = decontaminate.find_leaks(*(_table(spark, data_dir, x) for x in ("documents", "benchmark")))
     return out.withColumnsRenamed({"id": "doc_id", "item": "item_id"})
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight directions of most variance, scaled to variance one.
+
+    Entries are first turned into whole numbers, so that sums are exact. ``deviation`` is a vector's
+    squared distance from the mean, times n squared; it is null where it exceeds a bigint.
+    """
+    rows = vectors.usable(_table(spark, data_dir, "embeddings"))
+    rows = rows.withColumn("vector", F.transform("vector", lambda c: F.floor(1024 * c) + 100000))
+    model = whitening.fit(rows)
+    white = whitening.whiten(rows, model)
+    spread = whitening.covariance(white, "whitened")[2]
+    error = float(abs(spread - np.eye(len(spread))).max(initial=0))
+    sums, shares = F.lit([int(s) for s in model.sums]), F.lit([float(v / model.total) for v in model.variances])
+    away = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.n), x), s))
+    deviation = F.aggregate(away, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    return (
+        whitening.whiten(rows.withColumn("deviation", deviation), model, keep=["deviation"])
+        .select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation",
+            "whitened", F.get(shares, "at").alias("explained"), F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, searched among all others."""
+    found = near_vectors.search(_table(spark, data_dir, "embeddings"), F.col("id") % 100 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by weighted terms."""
+    found = ranked_search.search(*(_table(spark, data_dir, x) for x in ("documents", "benchmark")))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
