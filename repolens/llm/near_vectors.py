@@ -115,7 +115,7 @@ def search(rows: DataFrame, asked: Column, k: int = 10, id_col: str = "vec_id",
                 segment = Segment(part["id"].to_numpy(), matrix(part["vector"]), lines)
                 for at in range(len(own)):
                     ids, far = segment.nearest(own[at], vectors[at], places[at], k)
-                    yield pa.RecordBatch.from_arrays([queries["id"].take([at] * len(ids)).combine_chunks(), pa.array(ids, part["id"].type), pa.array(far)], names)
+                    yield pa.RecordBatch.from_arrays([queries["id"].combine_chunks().take(pa.array([at] * len(ids), pa.int64())), pa.array(ids, part["id"].type), pa.array(far)], names)
 
         found = found.union(segments.mapInArrow(scan, found.schema))
     nearest = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
