@@ -12,9 +12,11 @@ from repolens.functions.numbers import (
     safe_ratio,
     scaled_sum,
 )
+from repolens.functions.pairs import element_pairs
 from repolens.functions.text import is_true_token, null_if_missing, strip_unicode
 
 __all__ = [
+    "element_pairs",
     "exact_mean",
     "exact_mean_rounded",
     "floored_days",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators import approx, cleaning, delivery, explore, features, influence, marts, measures, quality, slicing
+from repolens.operators import approx, cleaning, delivery, explore, features, history, influence, marts, measures, quality, relations, slicing
 from repolens.plans import stages
 from repolens.schema import STAGING_COLUMNS
 from repolens.session import prepare, scratch_dir
@@ -444,3 +444,22 @@ def owner_concentration_by_domain(spark, data_dir):
 def repo_survival(spark, data_dir):
     """Share of each domain's repositories still maintained after each year of life."""
     return delivery.repo_survival(_processed(spark, data_dir))
+
+
+# ---- history and relations ---------------------------------------------------
+
+def repo_history(spark, data_dir, root: str | None = None):
+    """Store every repository's versions with their validity periods, and return them."""
+    root = root or scratch_dir(spark, "history")
+    write_table(history.repo_history(_raw(spark, data_dir)), root, "repo_history")
+    return read_table(spark, root, "repo_history")
+
+
+def topic_pairs(spark, data_dir):
+    """Topics that occur together in repositories, and how much more often than by chance."""
+    return relations.topic_pairs(_processed_shared(spark, data_dir, "topics_list"))
+
+
+def domain_overlap(spark, data_dir):
+    """Domains that list the same repositories, and which of them is credited with them."""
+    return relations.domain_overlap(_raw(spark, data_dir))

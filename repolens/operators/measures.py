@@ -81,15 +81,19 @@ def ownership_measures(df: DataFrame, by: Sequence[str] = ("domain",)) -> DataFr
 def star_decomposition(df: DataFrame) -> DataFrame:
     """Drill-down tree of stars: total, domain, (domain, language), repository.
 
-    The three upper levels come from one ``rollup`` over (domain, language),
-    whose output is small; ``grouping_id`` tells them apart.  Repositories
+    The three upper levels come from grouping sets over (domain, language),
+    whose output is small; ``grouping_id`` tells them apart.  The total is an
+    aggregate of its own, as it has a row even for an empty table.  Repositories
     are unique in the staging table, so the leaf level is the rows
     themselves and is appended without an aggregation or a shuffle.
     """
     gid = F.col("__gid")
     level = F.when(gid == 3, 0).when(gid == 1, 1).otherwise(2).cast("int")
-    upper = (df.rollup("domain", "language")
-               .agg(F.sum("stars").alias("total_stars"), F.grouping_id().alias("__gid"))
+    total = df.agg(F.sum("stars").alias("total_stars")).withColumns({
+        "domain": F.lit(None).cast("string"), "language": F.lit(None).cast("string"), "__gid": F.lit(3).cast("bigint")})
+    groups = df.groupingSets([["domain"], ["domain", "language"]], "domain", "language").agg(
+        F.sum("stars").alias("total_stars"), F.grouping_id().alias("__gid"))
+    upper = (groups.unionByName(total)
                .select(level.alias("level"), "domain", "language",
                        F.lit(None).cast("string").alias("full_name"), "total_stars"))
     leaves = df.select(F.lit(3).alias("level"), "domain", "language", "full_name",

@@ -53,10 +53,20 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
-def _is_blank(record: Column) -> Column:
+def is_blank(record: Column) -> Column:
     return F.regexp_replace(record, r"(?U)\s", "") == ""
 
 
+def record_fields(record: Column) -> Column:
+    """The unquoted values of one record, in file column order."""
+    return F.transform(_fields(record), _unquote)
+
+
+def header_fields(line: Column) -> Column:
+    """The column names of a header line, which may start with a byte-order mark."""
+    return record_fields(F.regexp_replace(line, f"^{_BOM}", ""))
+
+
 def parse_records(drops: DataFrame) -> DataFrame:
     """Split each file body into its header fields and its data records.
 
@@ -66,10 +76,10 @@ def parse_records(drops: DataFrame) -> DataFrame:
     columns of ``drops`` stay with the rows of their file.
     """
     kept = [c for c in drops.columns if c != "body"]
-    recs = drops.select(*kept, F.filter(_records(F.col("body")), lambda r: ~_is_blank(r)).alias("recs"))
+    recs = drops.select(*kept, F.filter(_records(F.col("body")), lambda r: ~is_blank(r)).alias("recs"))
     with_header = recs.select(
         *kept,
-        F.coalesce(F.transform(_fields(F.try_element_at("recs", F.lit(1))), _unquote),
+        F.coalesce(record_fields(F.try_element_at("recs", F.lit(1))),
                    F.array().cast("array<string>")).alias("header"),
         F.slice("recs", 2, F.greatest(F.size("recs") - 1, F.lit(0))).alias("data"),
     ).filter(F.col("header").isNotNull())
@@ -77,16 +87,16 @@ def parse_records(drops: DataFrame) -> DataFrame:
     return rows.select(
         *kept, "header",
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
-        F.transform(_fields(F.col("record")), _unquote).alias("fields"),
+        record_fields(F.col("record")).alias("fields"),
     )
 
 
 def header_checks(drops: DataFrame) -> DataFrame:
     """Per file: header names and number of data records."""
-    recs = drops.select("file_name", F.filter(_records(F.col("body")), lambda r: ~_is_blank(r)).alias("recs"))
+    recs = drops.select("file_name", F.filter(_records(F.col("body")), lambda r: ~is_blank(r)).alias("recs"))
     return recs.select(
         "file_name",
-        F.coalesce(F.transform(_fields(F.try_element_at("recs", F.lit(1))), _unquote),
+        F.coalesce(record_fields(F.try_element_at("recs", F.lit(1))),
                    F.array().cast("array<string>")).alias("header"),
         F.greatest(F.size("recs") - 1, F.lit(0)).cast("bigint").alias("n_records"),
     )
