@@ -112,24 +112,28 @@ def ownership_flags(df: DataFrame) -> DataFrame:
     return df.withColumn("is_open_source_friendly", F.col("has_license") & F.col("has_wiki"))
 
 
-def score_caps(df: DataFrame) -> DataFrame:
-    """One row: exact 99th percentiles of stars and forks and the largest topic count (1 if 0).
-
-    The percentiles interpolate linearly between order statistics.  They
-    are taken over a histogram of (measure, value) counts built with a
-    distributed aggregation, so the single final step sees each distinct
-    value once instead of every task's map of values.
-    """
+def score_values(df: DataFrame) -> DataFrame:
+    """How often each value occurs (n) of stars (k = 0), forks (1) and topic counts (2)."""
     pairs = F.array(
         F.struct(F.lit(0).alias("k"), F.col("stars").alias("v")),
         F.struct(F.lit(1).alias("k"), F.col("forks").alias("v")),
         F.struct(F.lit(2).alias("k"), F.col("topics_count").cast("bigint").alias("v")),
     )
-    hist = (df.select(F.explode(pairs).alias("p"))
+    return (df.select(F.explode(pairs).alias("p"))
               .groupBy(F.col("p.k").alias("k"), F.col("p.v").alias("v"))
               .agg(F.count(F.lit(1)).alias("n")))
+
+
+def score_caps(values: DataFrame) -> DataFrame:
+    """One row: exact 99th percentiles of stars and forks and the largest topic count (1 if 0).
+
+    ``values`` are counts as ``score_values`` gives them; counts of several tables can be united.
+    The percentiles interpolate linearly between order statistics.  As the
+    counts come from a distributed aggregation, the single final step sees
+    each distinct value once instead of every task's map of values.
+    """
     k, v, n = F.col("k"), F.col("v"), F.col("n")
-    caps = hist.agg(
+    caps = values.agg(
         F.percentile(F.when(k == 0, v.cast("double")), F.lit(CAP_QUANTILE), n).alias("p99_stars"),
         F.percentile(F.when(k == 1, v.cast("double")), F.lit(CAP_QUANTILE), n).alias("p99_forks"),
         F.max(F.when(k == 2, v)).cast("int").alias("__max_topics"),
@@ -140,15 +144,16 @@ def score_caps(df: DataFrame) -> DataFrame:
     )
 
 
-def popularity_score(df: DataFrame) -> DataFrame:
+def popularity_score(df: DataFrame, caps: DataFrame | None = None) -> DataFrame:
     """Score from 0 to 100 from capped stars, capped forks and topic count.
 
-    The caps depend on the whole input, so call this before any slicing.  If
+    The caps (see ``score_caps``) depend on the whole catalogue: without them
+    ``df`` must be all of it, so call this before any slicing.  If
     either cap is 0 the score is NULL for every row.  The caps enter as
     scalar subqueries over one global aggregate, which Spark merges into a
     single aggregate and hands to every task as a value.
     """
-    caps = score_caps(df)
+    caps = score_caps(score_values(df)) if caps is None else caps
     ws, wf, wt = SCORE_WEIGHTS
     ps = caps.select("p99_stars").scalar()
     pf = caps.select("p99_forks").scalar()
@@ -160,8 +165,8 @@ def popularity_score(df: DataFrame) -> DataFrame:
     return df.withColumn("popularity_score", score)
 
 
-def enrich(cleaned: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Add the 23 features to a cleaned listing; stars and forks stay unclipped."""
+def own_features(cleaned: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Add the features that depend on a repository's own row only: all but the score."""
     return (cleaned.transform(parse_timestamps)
                    .transform(calendar_parts)
                    .transform(repo_age, as_of)
@@ -169,9 +174,12 @@ def enrich(cleaned: DataFrame, as_of: str | None = None) -> DataFrame:
                    .transform(activity_flags)
                    .transform(tiers)
                    .transform(split_topics)
-                   .transform(ownership_flags)
-                   .transform(popularity_score)
-                   .select(*PROCESSED_COLUMNS))
+                   .transform(ownership_flags))
+
+
+def enrich(cleaned: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Add the 23 features to a cleaned listing; stars and forks stay unclipped."""
+    return popularity_score(own_features(cleaned, as_of)).select(*PROCESSED_COLUMNS)
 
 
 def processed_repos(raw: DataFrame, as_of: str | None = None) -> DataFrame:

@@ -724,3 +724,45 @@ SELECT CAST(rank() OVER (ORDER BY total_stars DESC) AS INTEGER) AS rank, owner_l
        total_stars * 100e0 / (SELECT sum(stars) FROM processed) AS stars_share_pct
 FROM (SELECT owner_login, count(*) AS nb_repos, sum(stars) AS total_stars, count(DISTINCT domain) AS nb_domains
       FROM processed WHERE owner_login IS NOT NULL GROUP BY owner_login ORDER BY total_stars DESC, owner_login LIMIT 20)""")
+
+
+REPO_HISTORY = with_processed("""
+SELECT full_name, extracted_at AS valid_from, lead(extracted_at) OVER w AS valid_to,
+       lead(extracted_at) OVER w IS NULL AS is_current, domain, language, stars, forks, license
+FROM versions WINDOW w AS (PARTITION BY full_name ORDER BY extracted_at)""", f"""
+own_firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY extracted_at, full_name ORDER BY src_row) AS rn FROM norm) WHERE rn = 1
+),
+states AS (
+  SELECT full_name, extracted_at, {_strip('domain')} AS domain, {_strip("coalesce(language, 'Unknown')")} AS language,
+         {_count('stars')} AS stars, {_count('forks')} AS forks, {_strip("coalesce(license, 'No License')")} AS license
+  FROM own_firsts
+  WHERE repo_name IS NOT NULL AND domain IS NOT NULL AND stars IS NOT NULL AND full_name IS NOT NULL
+    AND {_count('stars')} >= 0 AND {_count('forks')} >= 0
+),
+versions AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY full_name ORDER BY extracted_at)
+  QUALIFY lag(full_name) OVER w IS NULL OR (lag(domain) OVER w, lag(language) OVER w, lag(stars) OVER w, lag(forks) OVER w,
+    lag(license) OVER w) IS DISTINCT FROM (domain, language, stars, forks, license)
+)""")
+
+TOPIC_PAIRS = with_processed("""
+SELECT x.topic AS topic_a, y.topic AS topic_b, count(*) AS nb_repos, any_value(a.n) AS nb_a, any_value(b.n) AS nb_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(*) FROM cleaned) / (CAST(any_value(a.n) AS DOUBLE) * any_value(b.n)) AS lift
+FROM has x JOIN has y ON x.src_row = y.src_row AND x.topic < y.topic
+JOIN numbers a ON a.topic = x.topic JOIN numbers b ON b.topic = y.topic
+GROUP BY x.topic, y.topic""", """
+has AS (SELECT DISTINCT src_row, unnest(topics_list) AS topic FROM cleaned_topics),
+numbers AS (SELECT topic, count(*) AS n FROM has GROUP BY topic)""")
+
+DOMAIN_OVERLAP = with_processed("""
+SELECT x.domain AS domain_a, y.domain AS domain_b, count(*) AS nb_shared,
+       count_if(coalesce(c.domain = x.domain, false)) AS credited_a,
+       count_if(coalesce(c.domain = y.domain, false)) AS credited_b,
+       CAST(coalesce(sum(c.stars), 0) AS BIGINT) AS shared_stars
+FROM lists x JOIN lists y ON x.full_name = y.full_name AND x.domain < y.domain
+LEFT JOIN cleaned c ON c.full_name = x.full_name
+GROUP BY x.domain, y.domain""", f"""
+lists AS (SELECT DISTINCT full_name, {_strip('domain')} AS domain FROM norm WHERE full_name IS NOT NULL AND domain IS NOT NULL)""")

@@ -37,6 +37,11 @@ def drop_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
                          F.col("value").alias("body")))
 
 
+def landed_drops(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Delivered files that another job lands as rows of Parquet tables; all that have arrived are one batch."""
+    return spark.readStream.schema("file_name string, delivered_at timestamp, body string").parquet(landing_dir)
+
+
 def _batch_rows(batch: DataFrame, batch_id: int) -> DataFrame:
     # Ranks meet whole files, one row each, so no parsed row is shuffled for them.
     ranked = batch.select("file_name", "body").join(file_ranks(batch, ["delivered_at", "file_name"]), "file_name", "inner")

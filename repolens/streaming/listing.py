@@ -2,9 +2,9 @@
 
 Each micro-batch of raw rows is cleaned as the batch job does, with one
 addition: a full name seen in any earlier batch removes every later row with
-that name.  The set of names already seen is a table partitioned by batch;
-each batch anti-joins its first rows against the partitions of earlier
-batches and then stores its own names.  Outputs of batch ``N`` are written
+that name.  Names already seen lie in buckets of their hashes
+(``sources.seen_names``); each batch looks its first rows up there and then
+stores its own names.  Outputs of batch ``N`` are written
 to partitions ``batch_id=N`` with ``overwrite``, so replaying a batch after a
 failure gives the same result and never doubles rows.
 
@@ -22,15 +22,15 @@ from pyspark.errors import AnalysisException
 from repolens.operators.cleaning import dedup_keep_first, normalize_missing, validate
 from repolens.functions import lenient_integer
 from repolens.schema import RAW_COLUMNS, RAW_SCHEMA, REQUIRED_COLUMNS
+from repolens.sources.seen_names import store_seen, without_seen
 
 AUDIT_COLUMNS = ["rows_read", "duplicates_removed", "missing_removed", "negative_removed", "rows_kept"]
 
 
-def raw_stream(spark: SparkSession, raw_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw listing as a stream of Parquet files."""
-    return (spark.readStream.schema(RAW_SCHEMA)
-                 .option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(raw_dir))
+def raw_stream(spark: SparkSession, raw_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The raw listing as a stream of Parquet files; without ``files_per_batch`` all that have arrived are one batch."""
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(raw_dir)
 
 
 def _paths(out_dir: str) -> dict[str, str]:
@@ -68,15 +68,9 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
     p = _paths(out_dir)
     rows = normalize_missing(batch.select(*RAW_COLUMNS))
-    firsts = dedup_keep_first(rows)
-    seen = _earlier(spark, p["seen"], batch_id)
-    if seen is not None:
-        # Each batch stores only names no earlier batch had, so the partitions hold every
-        # name once and need no distinct before the anti-join.
-        names = seen.select("full_name")
-        firsts = firsts.join(names, firsts["full_name"].eqNullSafe(names["full_name"]), "left_anti")
-    firsts = firsts.cache()
-    firsts.select("full_name").write.mode("overwrite").parquet(f"{p['seen']}/batch_id={batch_id}")
+    own = dedup_keep_first(rows).cache()
+    firsts = without_seen(own, p["seen"], batch_id).cache()
+    store_seen(firsts, p["seen"], batch_id)
     kept = validate(firsts)
     kept.write.mode("overwrite").parquet(f"{p['clean']}/batch_id={batch_id}")
 
@@ -105,6 +99,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             F.sum("nb_repos").alias("nb_repos"), F.sum("total_stars").alias("total_stars"))
     counts.write.mode("overwrite").parquet(f"{p['domain_counts']}/batch_id={batch_id}")
     firsts.unpersist()
+    own.unpersist()
 
 
 def start_listing_clean(stream: DataFrame, out_dir: str, checkpoint: str,

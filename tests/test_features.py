@@ -41,7 +41,7 @@ def test_features_of_a_small_listing(listing):
 
 
 def test_score_caps_interpolate(listing):
-    caps = features.score_caps(listing).collect()[0]
+    caps = features.score_caps(features.score_values(listing)).collect()[0]
     assert (round(caps.p99_stars, 6), round(caps.p99_forks, 6), caps.max_topics) == (59410.0, 5942.5, 4)
 
 

@@ -103,6 +103,9 @@ CASES = {
     "late_delivery_batches": (jobs.late_delivery_batches, R.LATE_DELIVERY_BATCHES),
     "duplicate_conflicts": (jobs.duplicate_conflicts, R.DUPLICATE_CONFLICTS),
     "owner_concentration": (jobs.owner_concentration, R.OWNER_CONCENTRATION),
+    "repo_history": (jobs.repo_history, R.REPO_HISTORY),
+    "topic_pairs": (jobs.topic_pairs, R.TOPIC_PAIRS),
+    "domain_overlap": (jobs.domain_overlap, R.DOMAIN_OVERLAP),
 }
 
 
