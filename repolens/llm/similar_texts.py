@@ -1,7 +1,8 @@
 """Groups of similar texts: an exact Jaccard join of word shingles by vertical partitioning.
 
-All shingles have one global order: those that fill much of the corpus come last, the rest follow
-their hash. Two sets can only be similar if they share a shingle among their first few in that order.
+All shingles have one global order: rare ones come first and the most frequent last, as far as counts of
+hash slots can tell them apart. Two sets can only be similar if they share a shingle among their first few
+in that order, which for most texts are shingles that no other text has.
 The order is cut into fragments; overlaps are counted within each fragment on its own and summed per
 pair, so that no task needs a long text's whole set.
 
@@ -14,19 +15,23 @@ groups is lost: both bounds hold for every pair. Links within a group are not al
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from repolens.llm import words as W
-from repolens.llm.repeated_lines import filter_holds, repeat_filter
+from repolens.llm.repeated_lines import MERGE_WAYS, filter_holds, repeat_filter
 from repolens.llm.shared import components, saved
 
-SLOT_BITS = 20
-FREQUENT_SHARE = 1e-5  # of all shingles; at most 1 / share slots can be frequent
-SKETCH_BITS = 1024  # at least; larger sets have a bit or more per shingle, as a full sketch turns nothing down
+SLOT_BITS = 22
+BLOCK_BITS = 16
+RARE = 16  # a slot whose shingles occur so much more often than chance explains holds a frequent one
+SKETCH_BITS = 64  # at least; a sketch has three bits or more for every difference that similar sets may have
 FRAGMENT_BITS = 2
 MARK_BITS = 27  # of the filter that names documents to read again: 16 MB
 
@@ -46,26 +51,47 @@ def _totals(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return total[edges[1:]] - total[edges[:-1]]
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts with all their low bytes first, then the next ones: high bytes are nearly all zero and take no room."""
+    return zlib.compress(counts.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _sum_blocks(group: pd.DataFrame) -> pd.DataFrame:
+    total = np.zeros(1 << BLOCK_BITS, np.int64)
+    for packed in group["counts"]:
+        total += _unpacked(packed)
+    return pd.DataFrame({"block": group["block"][:1], "way": [0], "counts": [_packed(total)]})
+
+
 def frequent_slots(docs: DataFrame, shingle: int) -> np.ndarray:
-    """For every slot of the hash range a class: 0, or higher the more of all shingles fall into it."""
+    """For every slot of the hash range a class: 0, or higher the more often its shingles occur beyond the mean.
+
+    Every task counts all slots; counts are added up block by block.
+    """
+    schema = "block int, way int, counts binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             for _, texts in W.blocks(batch.column(0)):
                 seen += np.bincount((_sets(texts, shingle)[1] >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(seen))
-        total = int(seen.sum())
-        slots = np.flatnonzero(seen > max(3, total * FREQUENT_SHARE / 2))
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), pa.array(np.append(seen[slots], total))], ["slot", "n"])
+        parts, way = seen.reshape(-1, 1 << BLOCK_BITS), TaskContext.get().partitionId() % MERGE_WAYS
+        full = np.flatnonzero(parts.any(1)).astype(np.int32)
+        packed = pa.array([_packed(parts[b]) for b in full], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(np.full(len(full), way, np.int32)), packed], ["block", "way", "counts"])
 
-    rows = docs.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    counts = {r["slot"]: r["n"] for r in rows.collect()}  # 2 / share rows at most
-    floor = counts.pop(-1, 0) * FREQUENT_SHARE
-    classes = np.zeros(1 << SLOT_BITS, np.uint8)
-    for slot, n in counts.items():
-        if n > floor:
-            classes[slot] = min(255, 1 + int(4 * np.log2(n / floor)))
-    return classes
+    counted = docs.select("text").mapInArrow(count, schema)
+    merged = counted.groupBy("block", "way").applyInPandas(_sum_blocks, schema).groupBy("block").applyInPandas(_sum_blocks, schema)
+    counts = np.zeros((1 << (SLOT_BITS - BLOCK_BITS), 1 << BLOCK_BITS), np.int64)
+    for row in merged.collect():  # 32 MB at most, whatever the corpus
+        counts[row["block"]] = _unpacked(row["counts"])
+    mean = counts.mean()
+    excess = np.maximum(counts.ravel() - mean - 5 * np.sqrt(mean) - RARE, 0)
+    return np.ceil(4 * np.log2(1 + excess)).clip(max=255).astype(np.uint8)
 
 
 def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -78,7 +104,8 @@ def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 text, key = _sets(texts, shingle)
                 edges = np.searchsorted(text, np.arange(len(texts) + 1))
                 n = np.diff(edges)
-                width = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64))
+                differences = 2 * n * (100 - percent) / (100 + percent)
+                width = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(3 * differences, 1))).astype(np.int64))
                 base = np.concatenate([[0], np.cumsum(width)])
                 bit = base[text] + (key % width[text].astype(np.uint64)).astype(np.int64)
                 odd = (np.bincount(bit, minlength=base[-1]) & 1).astype(np.uint8)
@@ -107,10 +134,10 @@ def _two_hashes(tokens: pa.Array) -> np.ndarray:
     return np.stack([first, W.mix(first)], 1)
 
 
-def _suspected(nodes: DataFrame) -> DataFrame:
+def _suspected(rows: DataFrame) -> DataFrame:
     """(node, n, at, token) of the early shingles that a filter of fixed size takes for shared."""
     keys = lambda batch: [_two_hashes(batch.column(0).flatten())]
-    shared = nodes.sparkSession.sparkContext.broadcast(repeat_filter(nodes.select("early"), keys))
+    shared = rows.sparkSession.sparkContext.broadcast(repeat_filter(rows.select("early"), keys))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +151,7 @@ def _suspected(nodes: DataFrame) -> DataFrame:
                 ["node", "n", "at", "token"],
             )
 
-    return nodes.select("node", "n", "early").mapInArrow(choose, "node bigint, n bigint, at bigint, token bigint")
+    return rows.select("node", "n", "early").mapInArrow(choose, "node bigint, n bigint, at bigint, token bigint").distinct()
 
 
 def _room(n: str, i: str, m: str, j: str, percent: int) -> Column:
@@ -217,12 +244,13 @@ def similar_groups(
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = saved(_described(docs, shingle, percent))
     filled = rows.filter("id is not null and n > 0")
-    nodes = saved(filled.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("early").alias("early")))
-    early = _suspected(nodes)
+    nodes = saved(filled.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
+    early = _suspected(filled)
     common = early.groupBy("token").count().filter("count > 1")
     early = saved(early.join(common, "token", "left_semi"))
 
-    hubs = early.groupBy("token").agg(F.min(F.struct("at", "node", "n")).alias("hub"))
+    # The smallest node is the hub of most shingles that a group of near copies shares: few pairs, few sets to read.
+    hubs = early.groupBy("token").agg(F.min(F.struct("node", "at", "n")).alias("hub"))
     pairs = (
         early.join(hubs, "token")
         .filter((F.col("node") != F.col("hub.node")) & _room("n", "at", "hub.n", "hub.at", percent))
@@ -237,7 +265,7 @@ def similar_groups(
     label = components(links).withColumnsRenamed({"id": "node"})
     placed = early.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-    placed = saved(placed.join(mixed, "token", "left_semi").join(facts.select("node", "sketch"), "node"))
+    placed = placed.join(mixed, "token", "left_semi").join(facts.select("node", "sketch"), "node")
     x, y = placed.alias("x"), placed.alias("y")
     room = _room("x.n", "x.at", "y.n", "y.at", percent)
     apart = (F.col("x.token") == F.col("y.token")) & F.expr("x.node < y.node and x.component <> y.component")
