@@ -6,8 +6,9 @@ in that order, which for most texts are shingles that no other text has.
 The order is cut into fragments; overlaps are counted within each fragment on its own and summed per
 pair, so that no task needs a long text's whole set.
 
-Equal sets are one node from the start. Of the documents that share an early shingle, one hub is
-compared with all others first, which joins large groups of near copies without pairing them all. What
+Equal sets are one node from the start. Of the documents that share an early shingle, one is the hub that
+the others are compared with, first one hub for each document and then the hubs of all its shingles; this
+joins large groups of near copies without pairing them all. What
 hubs have left apart is compared next. A parity sketch, one bit per shingle hash, bounds the difference
 of two sets from below and turns down most pairs before their sets are read. No link between
 groups is lost: both bounds hold for every pair. Links within a group are not all looked for.
@@ -33,7 +34,7 @@ BLOCK_BITS = 16
 RARE = 16  # a slot whose shingles occur so much more often than chance explains holds a frequent one
 SKETCH_BITS = 64  # at least; a sketch has three bits or more for every difference that similar sets may have
 FRAGMENT_BITS = 2
-MARK_BITS = 27  # of the filter that names documents to read again: 16 MB
+MARK_BITS = 25  # of the filter that names documents to read again: 4 MB
 
 
 def _sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -249,20 +250,22 @@ def similar_groups(
     common = early.groupBy("token").count().filter("count > 1")
     early = saved(early.join(common, "token", "left_semi"))
 
-    # The smallest node is the hub of most shingles that a group of near copies shares: few pairs, few sets to read.
-    hubs = early.groupBy("token").agg(F.min(F.struct("node", "at", "n")).alias("hub"))
-    pairs = (
-        early.join(hubs, "token")
-        .filter((F.col("node") != F.col("hub.node")) & _room("n", "at", "hub.n", "hub.at", percent))
-        .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
-        .distinct()
-    )
     facts = nodes.select("node", "n", "sketch")
     left, right = facts.select(F.col("node").alias("a"), F.struct("n", "sketch").alias("x")), facts.select(F.col("node").alias("b"), F.struct("n", "sketch").alias("y"))
-    near = pairs.join(left, "a").join(right, "b").filter(_close("x", "y", percent)).select("a", "b")
-    links = saved(_linked(near, docs, nodes, shingle, percent))
-
-    label = components(links).withColumnsRenamed({"id": "node"})
+    links = label = None
+    # First every set meets one hub only, which joins most of a large group of near copies; then the hubs of all its shingles.
+    for single in (True, False):
+        placed = early.withColumn("component", F.col("node"))
+        if label is not None:
+            placed = early.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        hubs = placed.groupBy("token").agg(F.min(F.struct("node", "at", "n", "component")).alias("hub"))
+        met = placed.join(hubs, "token").filter((F.col("component") != F.col("hub.component")) & _room("n", "at", "hub.n", "hub.at", percent))
+        met = met.groupBy("node").agg(F.min("hub.node").alias("hub")) if single else met.select("node", F.col("hub.node").alias("hub")).distinct()
+        pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        near = pairs.join(left, "a").join(right, "b").filter(_close("x", "y", percent)).select("a", "b")
+        found = saved(_linked(near, docs, nodes, shingle, percent))
+        links = found if links is None else links.union(found)
+        label = components(links).withColumnsRenamed({"id": "node"})
     placed = early.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
     placed = placed.join(mixed, "token", "left_semi").join(facts.select("node", "sketch"), "node")
