@@ -56,7 +56,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, for shards of at most 128 MB of text."""
-    return sharding.assign_shards(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+    return sharding.assign_shards(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id").drop("hash")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

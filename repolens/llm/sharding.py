@@ -37,8 +37,12 @@ def _round(rows: DataFrame, done: int, limit: int) -> DataFrame:
     return cells.select("cell", depth.alias("depth"), size.alias("shard_bytes"))
 
 
+def _row_hash(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))
+
+
 def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = SHARD_BYTES) -> DataFrame:
-    """One row per input row: ``id``, ``size``, ``shard`` (its hash bits as text) and ``shard_bytes``.
+    """One row per input row: ``id``, ``size``, ``shard`` (its hash bits as text), ``shard_bytes`` and ``hash``.
 
     Sizes are UTF-8 bytes of the text; a null text has none. Rows are hashed by id and text, so rows
     that repeat an id part as soon as their texts differ. Equal rows cannot be parted by any bit: if
@@ -46,13 +50,13 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     single text above the limit is a shard of its own.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = saved(docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("size"), F.xxhash64(F.col(id_col), text).alias("hash")))
+    rows = saved(docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("size"), _row_hash(id_col, text_col).alias("hash")))
     placed = []
     for done in range(0, HASH_BITS, ROUND_BITS):
         cells = saved(_round(rows, done, limit))
         marked = rows.withColumn("cell", _prefix(done + ROUND_BITS)).join(cells, "cell")
         name = F.expr(f"substring(lpad(bin(cell), {done + ROUND_BITS}, '0'), 1, depth)")
-        placed.append(marked.filter("depth is not null").select("id", "size", name.alias("shard"), "shard_bytes"))
+        placed.append(marked.filter("depth is not null").select("id", "size", name.alias("shard"), "shard_bytes", "hash"))
         rows = marked.filter("depth is null").select("id", "size", "hash")
         if cells.filter("depth is null").isEmpty():
             return reduce(DataFrame.union, placed)
@@ -62,11 +66,19 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     count = F.count("*").over(Window.partitionBy("hash", "part"))
     equal = rows.withColumn("part", part).withColumn("shard_bytes", F.col("size") * count)
     shard = F.concat(F.lpad(F.bin("hash"), HASH_BITS, "0"), F.lit("+"), F.col("part").cast("string"))
-    return reduce(DataFrame.union, [*placed, equal.select("id", "size", shard.alias("shard"), "shard_bytes")])
+    return reduce(DataFrame.union, [*placed, equal.select("id", "size", shard.alias("shard"), "shard_bytes", "hash")])
 
 
 def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", limit: int = SHARD_BYTES) -> None:
-    """Write the documents as Parquet with one folder per shard."""
-    shards = assign_shards(docs, id_col, text_col, limit).select(F.col("id").alias("shard id"), "shard").distinct()
-    placed = docs.join(shards, docs[id_col].eqNullSafe(shards["shard id"])).drop("shard id")
+    """Write the documents as Parquet with one folder per shard; every row is written once.
+
+    Rows find their shards by their hashes. Rows of equal hash may belong to several shards, so they are
+    counted off on both sides; which of them goes where makes no difference to the shards' sizes.
+    """
+    place = lambda *order: F.row_number().over(Window.partitionBy("shard hash").orderBy(*order))
+    shards = assign_shards(docs, id_col, text_col, limit).select(F.col("hash").alias("shard hash"), "shard")
+    shards = shards.withColumn("shard place", place("shard"))
+    rows = docs.withColumn("shard hash", _row_hash(id_col, text_col))
+    rows = rows.withColumn("shard place", place(F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))))
+    placed = rows.join(shards, ["shard hash", "shard place"]).drop("shard hash", "shard place")
     placed.repartition("shard").write.partitionBy("shard").parquet(path)

@@ -81,6 +81,16 @@ def test_written_shards_hold_all_rows(spark, scratch):
     assert spark.read.parquet(f"{scratch}/shards").count() == docs.count()
 
 
+def test_written_shards_hold_every_row_once(spark, scratch):
+    texts = ["a" * 40, "b" * 40, "a" * 40, None, "", "a" * 40]
+    docs = documents(spark, texts * 8).withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 3))
+    sharding.write_shards(docs, f"{scratch}/repeats", limit=200)
+    back = spark.read.parquet(f"{scratch}/repeats")
+    rows = lambda df: sorted(map(str, df.select(docs.columns).collect()))
+    assert rows(back) == rows(docs)
+    assert back.groupBy("shard").agg(F.sum(F.octet_length("text"))).filter("`sum(octet_length(text))` > 200").isEmpty()
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     rng = random.Random(5)
     pool = ["aaaa", "  ", "\n", "\t", "'s", "'LL", "<|endoftext|>", "é", "中文", "🙂", "12", "!!", " the", "　", "\x1c", "\x85", "Ab"]
