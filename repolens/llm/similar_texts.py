@@ -2,16 +2,16 @@
 
 All shingles have one global order: rare ones come first and the most frequent last, as far as counts of
 hash slots can tell them apart. Two sets can only be similar if they share a shingle among their first few
-in that order, which for most texts are shingles that no other text has.
-The order is cut into fragments; overlaps are counted within each fragment on its own and summed per
-pair, so that no task needs a long text's whole set.
+in that order, which for most texts are shingles that no other text has. The order is cut into fragments;
+overlaps are counted within each fragment on its own and summed per pair, so that no task needs a long
+text's whole set.
 
 Equal sets are one node from the start. Of the documents that share an early shingle, one is the hub that
 the others are compared with, first one hub for each document and then the hubs of all its shingles; this
-joins large groups of near copies without pairing them all. What
-hubs have left apart is compared next. A parity sketch, one bit per shingle hash, bounds the difference
-of two sets from below and turns down most pairs before their sets are read. No link between
-groups is lost: both bounds hold for every pair. Links within a group are not all looked for.
+joins most large groups of near copies without pairing them all. What hubs have left apart is compared
+next. A parity sketch, one bit per shingle hash, bounds the difference of two sets from below and turns
+down most pairs before their sets are read. No link between groups is lost: both bounds hold for every
+pair. Links within a group are not all looked for.
 """
 
 from __future__ import annotations
