@@ -9,8 +9,10 @@ text's whole set.
 Equal sets are one node from the start. Of the documents that share an early shingle, one is the hub that
 the others are compared with, first one hub for each document and then the hubs of all its shingles; this
 joins most large groups of near copies without pairing them all. What hubs have left apart is compared
-next. A parity sketch, one bit per shingle hash, bounds the difference of two sets from below and turns
-down most pairs before their sets are read. No link between groups is lost: both bounds hold for every
+next, closest pairs first: once these have joined a group, most of its other pairs need no comparison. A
+parity sketch, one bit per shingle hash, bounds the difference of two sets from below and turns
+down most pairs before their sets are read; pairs that pass a short sketch meet a wide one, which is read
+once per set and not once per shingle. No link between groups is lost: both bounds hold for every
 pair. Links within a group are not all looked for.
 """
 
@@ -32,8 +34,10 @@ from repolens.llm.shared import components, saved
 SLOT_BITS = 22
 BLOCK_BITS = 16
 RARE = 16  # a slot whose shingles occur so much more often than chance explains holds a frequent one
-SKETCH_BITS = 64  # at least; a sketch has three bits or more for every difference that similar sets may have
+SKETCH_BITS = 64  # at least
+SHORT, WIDE = 3, 16  # bits of a sketch for every difference that similar sets may have, or up to twice as many
 FRAGMENT_BITS = 2
+CLOSEST_ROUNDS = 2  # times that every set meets the closest one outside its group before all other pairs are compared
 MARK_BITS = 25  # of the filter that names documents to read again: 4 MB
 
 
@@ -95,8 +99,17 @@ def frequent_slots(docs: DataFrame, shingle: int) -> np.ndarray:
     return np.ceil(4 * np.log2(1 + excess)).clip(max=255).astype(np.uint8)
 
 
+def _sketches(text: np.ndarray, key: np.ndarray, differences: np.ndarray, bits: int) -> pa.ListArray:
+    """Per text the parity of its shingle hashes in each of ``bits`` or more slots per allowed difference."""
+    width = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(bits * differences, 1))).astype(np.int64))
+    base = np.concatenate([[0], np.cumsum(width)])
+    bit = base[text] + (key % width[text].astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(bit, minlength=base[-1]) & 1).astype(np.uint8)
+    return pa.ListArray.from_arrays(pa.array((base // 64).astype(np.int32)), pa.array(np.packbits(odd).view(np.int64)))
+
+
 def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Per row: id, node (a hash of the whole set), n, sketch and the first shingles in global order."""
+    """Per row: id, node (a hash of the whole set), n, two sketches and the first shingles in global order."""
     classes = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs, shingle))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,11 +119,6 @@ def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 edges = np.searchsorted(text, np.arange(len(texts) + 1))
                 n = np.diff(edges)
                 differences = 2 * n * (100 - percent) / (100 + percent)
-                width = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(3 * differences, 1))).astype(np.int64))
-                base = np.concatenate([[0], np.cumsum(width)])
-                bit = base[text] + (key % width[text].astype(np.uint64)).astype(np.int64)
-                odd = (np.bincount(bit, minlength=base[-1]) & 1).astype(np.uint8)
-                sketch = np.packbits(odd).view(np.int64)
                 order = np.lexsort((key, classes.value[(key >> np.uint64(64 - SLOT_BITS)).astype(np.int64)], text))
                 rank = np.arange(len(text)) - edges[text]
                 early = rank <= n[text] - (percent * n[text] + 99) // 100
@@ -120,14 +128,15 @@ def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                         batch.column(0).slice(at, len(texts)),
                         pa.array(_totals(W.mix(key ^ np.uint64(shingle)), edges).view(np.int64)),
                         pa.array(n),
-                        pa.ListArray.from_arrays(pa.array((base // 64).astype(np.int32)), pa.array(sketch)),
+                        _sketches(text, key, differences, SHORT),
+                        _sketches(text, key, differences, WIDE),
                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(key[order][early].view(np.int64))),
                     ],
-                    ["id", "node", "n", "sketch", "early"],
+                    ["id", "node", "n", "sketch", "wide", "early"],
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"id {kind}, node bigint, n bigint, sketch array<bigint>, early array<bigint>")
+    return docs.mapInArrow(describe, f"id {kind}, node bigint, n bigint, sketch array<bigint>, wide array<bigint>, early array<bigint>")
 
 
 def _two_hashes(tokens: pa.Array) -> np.ndarray:
@@ -161,20 +170,25 @@ def _room(n: str, i: str, m: str, j: str, percent: int) -> Column:
     return (100 + percent) * F.least(n - i, m - j) >= percent * (n + m)
 
 
+def _apart(a: str, b: str) -> Column:
+    """Bits in which two sketches differ; one of twice the other's length is folded in half first."""
+    x, y = F.col(f"{a}.sketch"), F.col(f"{b}.sketch")
+    short = F.least(F.size(x), F.size(y))
+    word = lambda sketch, i: F.get(sketch, i).bitwiseXOR(F.coalesce(F.get(sketch, i + short), F.lit(0)))
+    return F.aggregate(
+        F.sequence(F.lit(0), short - 1), F.lit(0), lambda total, i: total + F.bit_count(word(x, i).bitwiseXOR(word(y, i)))
+    )
+
+
 def _close(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches leave room for a similarity of ``percent``.
 
-    A sketch of twice the other's length is folded in half first; pairs further apart in length are not judged by it.
+    Sketches of which one has more than twice the other's length do not judge a pair.
     """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    x, y = F.col(f"{a}.sketch"), F.col(f"{b}.sketch")
-    short, long = F.least(F.size(x), F.size(y)), F.greatest(F.size(x), F.size(y))
-    word = lambda sketch, i: F.get(sketch, i).bitwiseXOR(F.coalesce(F.get(sketch, i + short), F.lit(0)))
-    apart = F.aggregate(
-        F.sequence(F.lit(0), short - 1), F.lit(0), lambda total, i: total + F.bit_count(word(x, i).bitwiseXOR(word(y, i)))
-    )
+    short, long = (f(F.size(f"{a}.sketch"), F.size(f"{b}.sketch")) for f in (F.least, F.greatest))
     sizes = 100 * F.least(n, m) >= percent * F.greatest(n, m)
-    return sizes & ((long > 2 * short) | ((100 + percent) * apart <= (100 - percent) * (n + m)))
+    return sizes & ((long > 2 * short) | ((100 + percent) * _apart(a, b) <= (100 - percent) * (n + m)))
 
 
 def _marks(ids: DataFrame) -> np.ndarray:
@@ -250,8 +264,11 @@ def similar_groups(
     common = early.groupBy("token").count().filter("count > 1")
     early = saved(early.join(common, "token", "left_semi"))
 
+    def near(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+        left, right = (facts.select(F.col("node").alias(node), F.struct("n", "sketch").alias(x)) for node, x in (("a", "x"), ("b", "y")))
+        return pairs.join(left, "a").join(right, "b").filter(_close("x", "y", percent)).select("a", "b", _apart("x", "y").alias("apart"))
+
     facts = nodes.select("node", "n", "sketch")
-    left, right = facts.select(F.col("node").alias("a"), F.struct("n", "sketch").alias("x")), facts.select(F.col("node").alias("b"), F.struct("n", "sketch").alias("y"))
     links = label = None
     # First every set meets one hub only, which joins most of a large group of near copies; then the hubs of all its shingles.
     for single in (True, False):
@@ -262,8 +279,7 @@ def similar_groups(
         met = placed.join(hubs, "token").filter((F.col("component") != F.col("hub.component")) & _room("n", "at", "hub.n", "hub.at", percent))
         met = met.groupBy("node").agg(F.min("hub.node").alias("hub")) if single else met.select("node", F.col("hub.node").alias("hub")).distinct()
         pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        near = pairs.join(left, "a").join(right, "b").filter(_close("x", "y", percent)).select("a", "b")
-        found = saved(_linked(near, docs, nodes, shingle, percent))
+        found = saved(_linked(near(pairs, facts).select("a", "b"), docs, nodes, shingle, percent))
         links = found if links is None else links.union(found)
         label = components(links).withColumnsRenamed({"id": "node"})
     placed = early.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -273,7 +289,20 @@ def similar_groups(
     room = _room("x.n", "x.at", "y.n", "y.at", percent)
     apart = (F.col("x.token") == F.col("y.token")) & F.expr("x.node < y.node and x.component <> y.component")
     rest = x.join(y, apart & room & _close("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = links.union(_linked(rest, docs, nodes, shingle, percent))
+    rest = saved(rest)
+    wanted = rest.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wide = filled.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"), F.first("wide").alias("sketch"))
+    rest = saved(near(rest, wide))
+    for _ in range(CLOSEST_ROUNDS):
+        closest = rest.union(rest.select("b", "a", "apart")).groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best"))
+        closest = closest.select(F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct()
+        links = links.union(saved(_linked(closest, docs, nodes, shingle, percent)))
+        label = components(links)
+        for x in ("a", "b"):
+            rest = rest.join(label.toDF(x, f"group_{x}"), x, "left")
+        rest = rest.filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b", "apart")
+        rest = saved(rest)
+    links = links.union(_linked(rest.select("a", "b"), docs, nodes, shingle, percent))
 
     label = components(links).withColumnRenamed("id", "node")
     member = rows.select("id", "node", "n").join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
