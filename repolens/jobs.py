@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators import approx, cleaning, delivery, explore, features, history, influence, marts, measures, quality, relations, slicing
+from repolens.operators import approx, cleaning, delivery, explore, features, history, influence, marts, measures, quality, relations, slicing, suggestions
 from repolens.plans import stages
 from repolens.schema import STAGING_COLUMNS
 from repolens.session import prepare, scratch_dir
@@ -463,3 +463,8 @@ def topic_pairs(spark, data_dir):
 def domain_overlap(spark, data_dir):
     """Domains that list the same repositories, and which of them is credited with them."""
     return relations.domain_overlap(_raw(spark, data_dir))
+
+
+def suggest_topics(spark, data_dir):
+    """Topics for repositories without any, found in their names and descriptions."""
+    return suggestions.suggest_topics(_processed_shared(spark, data_dir, "full_name", "repo_name", "description", "topics_list"))
