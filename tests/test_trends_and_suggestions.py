@@ -40,3 +40,12 @@ def test_topics_are_suggested_from_whole_words(spark):
     assert sorted(map(tuple, found.collect())) == [
         ("o/5", "Machine-Learning", 3), ("o/5", "c++", 1), ("o/6", "go", 2), ("o/6", "Ünï", 1)]
     assert suggestions.suggest_topics(features.processed_repos(raw_rows(spark, rows[4:7]))).count() == 0
+
+
+def test_words_are_looked_for_once_per_text(spark):
+    rows = [{"full_name": "o/1", "topics": "go,machine learning"}, {"full_name": "o/2", "topics": None, "description": "go " * 9}]
+    found = suggestions.suggest_topics(features.processed_repos(raw_rows(spark, rows)))
+    assert [tuple(r) for r in found.collect()] == [("o/2", "go", 1)]
+    steps = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    runs = [step for step in steps if "slice(" in step]
+    assert runs and not any("regexp_extract_all" in step for step in runs)
