@@ -17,12 +17,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators.cleaning import dedup_keep_first, normalize_missing, validate
+from repolens.operators.cleaning import normalize_missing, validate
 from repolens.operators.features import own_features, popularity_score, score_caps, score_values
 from repolens.plans.stages import PROCESSED, RAW, load_stage
 from repolens.schema import PROCESSED_COLUMNS, RAW_COLUMNS
 from repolens.session import prepare
-from repolens.sources.seen_names import store_seen, without_seen
+from repolens.sources.seen_names import first_new_rows, store_seen
 from repolens.sources.tables import read_table, table_path
 
 log = logging.getLogger("repolens.incremental")
@@ -76,7 +76,7 @@ def add_delivery(spark: SparkSession, rows: DataFrame, root: str, as_of: str | N
     added = read_table(spark, root, RAW).filter(F.col("delivery") == number).drop("delivery")
 
     names = table_path(root, NAMES)
-    firsts = without_seen(dedup_keep_first(normalize_missing(added)), names, number)
+    firsts = first_new_rows(normalize_missing(added), names, number)
     store_seen(firsts, names, number)
     _store(own_features(validate(firsts), as_of), root, FEATURES, number)
 

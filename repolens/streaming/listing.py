@@ -3,7 +3,7 @@
 Each micro-batch of raw rows is cleaned as the batch job does, with one
 addition: a full name seen in any earlier batch removes every later row with
 that name.  Names already seen lie in buckets of their hashes
-(``sources.seen_names``); each batch looks its first rows up there and then
+(``sources.seen_names``); each batch compares its rows with them and then
 stores its own names.  Outputs of batch ``N`` are written
 to partitions ``batch_id=N`` with ``overwrite``, so replaying a batch after a
 failure gives the same result and never doubles rows.
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
-from repolens.operators.cleaning import dedup_keep_first, normalize_missing, validate
+from repolens.operators.cleaning import normalize_missing, validate
 from repolens.functions import lenient_integer
 from repolens.schema import RAW_COLUMNS, RAW_SCHEMA, REQUIRED_COLUMNS
-from repolens.sources.seen_names import store_seen, without_seen
+from repolens.sources.seen_names import first_new_rows, store_seen
 
 AUDIT_COLUMNS = ["rows_read", "duplicates_removed", "missing_removed", "negative_removed", "rows_kept"]
 
@@ -68,9 +68,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
     p = _paths(out_dir)
     rows = normalize_missing(batch.select(*RAW_COLUMNS))
-    own = dedup_keep_first(rows).cache()
-    firsts = without_seen(own, p["seen"], batch_id).cache()
-    store_seen(firsts, p["seen"], batch_id)
+    firsts = first_new_rows(rows, p["seen"], batch_id).cache()
     kept = validate(firsts)
     kept.write.mode("overwrite").parquet(f"{p['clean']}/batch_id={batch_id}")
 
@@ -98,8 +96,8 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         counts = counts.unionByName(prev_counts).groupBy("domain").agg(
             F.sum("nb_repos").alias("nb_repos"), F.sum("total_stars").alias("total_stars"))
     counts.write.mode("overwrite").parquet(f"{p['domain_counts']}/batch_id={batch_id}")
+    store_seen(firsts, p["seen"], batch_id)  # last: writing where cached rows were read from drops them from the cache
     firsts.unpersist()
-    own.unpersist()
 
 
 def start_listing_clean(stream: DataFrame, out_dir: str, checkpoint: str,

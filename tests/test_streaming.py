@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from repolens.operators import cleaning
 from repolens.sources.extract import raw_from_drops
+from repolens.sources.seen_names import first_new_rows, store_seen
 from repolens.sources.tables import read_table
 from repolens.streaming import ingest, listing
+from tests.rows import raw_rows
 
 
 def _land_chunks(raw, landing: str, chunks: int) -> list[str]:
@@ -60,6 +62,23 @@ def test_replayed_batch_does_not_double_rows(spark, data_root, scratch):
     assert listing.read_clean(spark, out).count() == cleaning.clean_listing(raw).count()
 
 
+def test_names_are_looked_up_without_another_shuffle_of_the_rows(spark, scratch):
+    rows = raw_rows(spark, [{"full_name": name} for name in ("o/a", None, "o/b", "o/c", "o/b", "o/a", None, "o/c")])
+    path, setting = f"{scratch}/seen", "spark.sql.autoBroadcastJoinThreshold"
+    store_seen(first_new_rows(rows.filter("src_row > 5"), path, 0), path, 0)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as with more names than can be broadcast
+    try:
+        new = first_new_rows(rows, path, 1)
+        assert new.columns == rows.columns
+        assert [(r["src_row"], r["full_name"]) for r in new.collect()] == [(3, "o/b")]
+        assert new._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+        assert new._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+    finally:
+        spark.conf.set(setting, before)
+    assert first_new_rows(rows, f"{scratch}/none", 1).count() == 4
+
+
 def test_drop_ingest_matches_batch_extract(spark, data_root, scratch):
     drops = read_table(spark, os.path.join(data_root, "sf0.01"), "csv_drops")
     landing = f"{scratch}/landing"
