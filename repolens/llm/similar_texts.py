@@ -11,8 +11,8 @@ the others are compared with, first one hub for each document and then the hubs
 joins most large groups of near copies without pairing them all. What hubs have left apart is compared
 next, closest pairs first: once these have joined a group, most of its other pairs need no comparison. A
 parity sketch, one bit per shingle hash, bounds the difference of two sets from below and turns
-down most pairs before their sets are read; pairs that pass a short sketch meet a wide one, which is read
-once per set and not once per shingle. No link between groups is lost: both bounds hold for every
+down most pairs before their sets are read; pairs that pass a short sketch meet a wide one in the same
+join, so that only pairs that both let through are stored. No link between groups is lost: both bounds hold for every
 pair. Links within a group are not all looked for.
 """
 
@@ -170,25 +170,25 @@ def _room(n: str, i: str, m: str, j: str, percent: int) -> Column:
     return (100 + percent) * F.least(n - i, m - j) >= percent * (n + m)
 
 
-def _apart(a: str, b: str) -> Column:
+def _apart(a: str, b: str, sketch: str = "sketch") -> Column:
     """Bits in which two sketches differ; one of twice the other's length is folded in half first."""
-    x, y = F.col(f"{a}.sketch"), F.col(f"{b}.sketch")
+    x, y = F.col(f"{a}.{sketch}"), F.col(f"{b}.{sketch}")
     short = F.least(F.size(x), F.size(y))
-    word = lambda sketch, i: F.get(sketch, i).bitwiseXOR(F.coalesce(F.get(sketch, i + short), F.lit(0)))
+    word = lambda bits, i: F.get(bits, i).bitwiseXOR(F.coalesce(F.get(bits, i + short), F.lit(0)))
     return F.aggregate(
         F.sequence(F.lit(0), short - 1), F.lit(0), lambda total, i: total + F.bit_count(word(x, i).bitwiseXOR(word(y, i)))
     )
 
 
-def _close(a: str, b: str, percent: int) -> Column:
+def _close(a: str, b: str, percent: int, sketch: str = "sketch") -> Column:
     """Whether sizes and sketches leave room for a similarity of ``percent``.
 
     Sketches of which one has more than twice the other's length do not judge a pair.
     """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    short, long = (f(F.size(f"{a}.sketch"), F.size(f"{b}.sketch")) for f in (F.least, F.greatest))
+    short, long = (f(F.size(f"{a}.{sketch}"), F.size(f"{b}.{sketch}")) for f in (F.least, F.greatest))
     sizes = 100 * F.least(n, m) >= percent * F.greatest(n, m)
-    return sizes & ((long > 2 * short) | ((100 + percent) * _apart(a, b) <= (100 - percent) * (n + m)))
+    return sizes & ((long > 2 * short) | ((100 + percent) * _apart(a, b, sketch) <= (100 - percent) * (n + m)))
 
 
 def _marks(ids: DataFrame) -> np.ndarray:
@@ -284,15 +284,16 @@ def similar_groups(
         label = components(links).withColumnsRenamed({"id": "node"})
     placed = early.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-    placed = placed.join(mixed, "token", "left_semi").join(facts.select("node", "sketch"), "node")
+    placed = saved(placed.join(mixed, "token", "left_semi"))
+    wide = filled.join(placed.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("wide").alias("wide"))
+    placed = placed.join(wide, "node")
     x, y = placed.alias("x"), placed.alias("y")
     room = _room("x.n", "x.at", "y.n", "y.at", percent)
-    apart = (F.col("x.token") == F.col("y.token")) & F.expr("x.node < y.node and x.component <> y.component")
-    rest = x.join(y, apart & room & _close("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    rest = saved(rest)
-    wanted = rest.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wide = filled.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"), F.first("wide").alias("sketch"))
-    rest = saved(near(rest, wide))
+    other = (F.col("x.token") == F.col("y.token")) & F.expr("x.node < y.node and x.component <> y.component")
+    # The short sketch turns down most pairs cheaply, the wide one nearly all others, before a pair becomes a row.
+    near_pair = _close("x", "y", percent) & _close("x", "y", percent, "wide")
+    rest = x.join(y, other & room & near_pair).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), _apart("x", "y", "wide").alias("apart"))
+    rest = saved(rest.distinct())
     for _ in range(CLOSEST_ROUNDS):
         closest = rest.union(rest.select("b", "a", "apart")).groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best"))
         closest = closest.select(F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct()

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from repolens.llm import similar_texts
 from repolens.llm.similar_texts import drop_similar, similar_groups
 from tests.llm.texts import documents, odd_texts
 
@@ -60,3 +61,24 @@ def test_one_document_of_each_group_stays(spark):
     names = {name for _, name in expected(texts, 5, 80).values()}
     assert {r["doc_id"] for r in kept.collect()} == names | {None}
     assert drop_similar(docs.limit(0)).count() == 0
+
+
+def test_related_texts_that_are_not_similar_are_turned_down_early(spark, monkeypatch):
+    rng, pairs = random.Random(4), []
+    base = [f"w{i}" for i in range(150)]
+    # Made up for the test: copies of one text, each with three changed words, so that few pairs are similar.
+    texts = []
+    for _ in range(120):
+        changed = set(rng.sample(range(5, 145), 3))
+        texts.append(" ".join(f"n{rng.randrange(10**6)}" if i in changed else word for i, word in enumerate(base)))
+
+    def counted(df, saved=similar_texts.saved):
+        stored = saved(df)
+        if {"a", "b"} <= set(df.columns):
+            pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similar_texts, "saved", counted)
+    found = {r["id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(documents(spark, texts)).collect()}
+    assert found == expected(texts, 5, 80)
+    assert max(pairs) < 4 * len(texts), pairs
