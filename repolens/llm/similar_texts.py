@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from repolens.llm import words as W
 from repolens.llm.repeated_lines import MERGE_WAYS, filter_holds, repeat_filter
@@ -39,6 +40,19 @@ SHORT, WIDE = 3, 16  # bits of a sketch for every difference that similar sets m
 FRAGMENT_BITS = 2
 CLOSEST_ROUNDS = 2  # times that every set meets the closest one outside its group before all other pairs are compared
 MARK_BITS = 25  # of the filter that names documents to read again: 4 MB
+BATCH_BYTES = "4m"  # of texts that a task hands to Python at once
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bound the memory that texts take on their way to Python, on both sides; results don't depend on it."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +165,7 @@ def _suspected(rows: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, size = batch.column(2).flatten(), np.array([len(x) for x in batch.column(2)], np.int64)
+            tokens, size = batch.column(2).flatten(), batch.column(2).value_lengths().to_numpy()
             hit = filter_holds(shared.value, _two_hashes(tokens))
             row = np.repeat(np.arange(len(size)), size)
             at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
@@ -161,7 +175,19 @@ def _suspected(rows: DataFrame) -> DataFrame:
                 ["node", "n", "at", "token"],
             )
 
-    return rows.select("node", "n", "early").mapInArrow(choose, "node bigint, n bigint, at bigint, token bigint").distinct()
+    found = rows.select("node", "n", "early").mapInArrow(choose, "node bigint, n bigint, at bigint, token bigint")
+    return found.filter("token is not null").distinct()  # none is null: a join would add this filter and then not share the shuffle
+
+
+def _telling(early: DataFrame) -> DataFrame:
+    """The tokens that pairs must be looked for at: of those that the very same sets share, the first in global order.
+
+    All of them give the same pairs, and no other leaves a pair more room. Its place in one set is enough
+    to find it, as the order is the same in all sets.
+    """
+    who = F.xxhash64("node")
+    held = early.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(who).alias("sets"), F.min("node").alias("node"), F.min_by("at", "node").alias("at"))
+    return held.filter("size > 1").groupBy("size", "sets", "node").agg(F.min_by("token", "at").alias("token")).select("token")
 
 
 def _room(n: str, i: str, m: str, j: str, percent: int) -> Column:
@@ -256,13 +282,16 @@ def similar_groups(
 
     The result is groups, not links: texts that others already join are not compared with each other.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    with _small_batches(docs.sparkSession):
+        return _groups(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), shingle, percent)
+
+
+def _groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     rows = saved(_described(docs, shingle, percent))
     filled = rows.filter("id is not null and n > 0")
     nodes = saved(filled.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
     early = _suspected(filled)
-    common = early.groupBy("token").count().filter("count > 1")
-    early = saved(early.join(common, "token", "left_semi"))
+    early = saved(early.join(_telling(early), "token", "left_semi"))
 
     def near(pairs: DataFrame, facts: DataFrame) -> DataFrame:
         left, right = (facts.select(F.col("node").alias(node), F.struct("n", "sketch").alias(x)) for node, x in (("a", "x"), ("b", "y")))

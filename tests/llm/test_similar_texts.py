@@ -82,3 +82,23 @@ def test_related_texts_that_are_not_similar_are_turned_down_early(spark, monkeyp
     found = {r["id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(documents(spark, texts)).collect()}
     assert found == expected(texts, 5, 80)
     assert max(pairs) < 4 * len(texts), pairs
+
+
+def test_shingles_with_the_same_holders_are_looked_at_once(spark, monkeypatch):
+    # Made up for the test: pairs of texts that differ in their last word and share all early shingles.
+    texts = [" ".join([f"p{pair}w{i}" for i in range(200)] + [f"end{side}"]) for pair in range(20) for side in range(2)]
+    batches, sizes, name = set(), [], "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+
+    def counted(df, saved=similar_texts.saved):
+        batches.add(spark.conf.get(name))
+        stored = saved(df)
+        if "token" in df.columns:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similar_texts, "saved", counted)
+    found = {r["id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(documents(spark, texts)).collect()}
+    assert found == expected(texts, 5, 80)
+    assert max(sizes) == len(texts), sizes
+    assert batches == {similar_texts.BATCH_BYTES} and spark.conf.get(name) == before
