@@ -6,14 +6,13 @@ in that order, which for most texts are shingles that no other text has. The ord
 overlaps are counted within each fragment on its own and summed per pair, so that no task needs a long
 text's whole set.
 
-Equal sets are one node from the start. Of the documents that share an early shingle, one is the hub that
-the others are compared with, first one hub for each document and then the hubs of all its shingles; this
-joins most large groups of near copies without pairing them all. What hubs have left apart is compared
-next, closest pairs first: once these have joined a group, most of its other pairs need no comparison. A
-parity sketch, one bit per shingle hash, bounds the difference of two sets from below and turns
-down most pairs before their sets are read; pairs that pass a short sketch meet a wide one in the same
-join, so that only pairs that both let through are stored. No link between groups is lost: both bounds hold for every
-pair. Links within a group are not all looked for.
+Equal sets are one node from the start. A parity sketch, one bit per shingle hash, bounds the difference
+of two sets from below and turns down most pairs before their sets are read. Every set first meets a few
+hubs, members that all holders of its most common early shingle share; it is compared with the first hub
+that the sketches find close, so one odd hub does not keep a large group of near copies apart, and sets
+that are close to two hubs join these. Then come the pairs that hubs left apart and sketches let through:
+first the closest pair of every two groups, and then what is still apart. No link between groups is lost,
+as the bound holds for every pair. Links within a group are not all looked for.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from repolens.llm import words as W
 from repolens.llm.repeated_lines import MERGE_WAYS, filter_holds, repeat_filter
@@ -36,9 +35,9 @@ SLOT_BITS = 22
 BLOCK_BITS = 16
 RARE = 16  # a slot whose shingles occur so much more often than chance explains holds a frequent one
 SKETCH_BITS = 64  # at least
-SHORT, WIDE = 3, 16  # bits of a sketch for every difference that similar sets may have, or up to twice as many
+DIFFERENCE_BITS = 8  # of a sketch for every difference that similar sets may have, or up to twice as many
 FRAGMENT_BITS = 2
-CLOSEST_ROUNDS = 2  # times that every set meets the closest one outside its group before all other pairs are compared
+HUBS = 16  # sets that the holders of a shingle are compared with by their sketches
 MARK_BITS = 25  # of the filter that names documents to read again: 4 MB
 BATCH_BYTES = "4m"  # of texts that a task hands to Python at once
 
@@ -105,17 +104,18 @@ def frequent_slots(docs: DataFrame, shingle: int) -> np.ndarray:
 
     counted = docs.select("text").mapInArrow(count, schema)
     merged = counted.groupBy("block", "way").applyInPandas(_sum_blocks, schema).groupBy("block").applyInPandas(_sum_blocks, schema)
-    counts = np.zeros((1 << (SLOT_BITS - BLOCK_BITS), 1 << BLOCK_BITS), np.int64)
-    for row in merged.collect():  # 32 MB at most, whatever the corpus
-        counts[row["block"]] = _unpacked(row["counts"])
-    mean = counts.mean()
-    excess = np.maximum(counts.ravel() - mean - 5 * np.sqrt(mean) - RARE, 0)
-    return np.ceil(4 * np.log2(1 + excess)).clip(max=255).astype(np.uint8)
-
-
-def _sketches(text: np.ndarray, key: np.ndarray, differences: np.ndarray, bits: int) -> pa.ListArray:
-    """Per text the parity of its shingle hashes in each of ``bits`` or more slots per allowed difference."""
-    width = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(bits * differences, 1))).astype(np.int64))
+    blocks = merged.collect()  # packed, 32 MB at most, whatever the corpus
+    mean = sum(int(_unpacked(row["counts"]).sum()) for row in blocks) / (1 << SLOT_BITS)
+    classes = np.zeros((1 << (SLOT_BITS - BLOCK_BITS), 1 << BLOCK_BITS), np.uint8)
+    for row in blocks:
+        excess = np.maximum(_unpacked(row["counts"]) - mean - 5 * np.sqrt(mean) - RARE, 0)
+        classes[row["block"]] = np.ceil(4 * np.log2(1 + excess)).clip(max=255)
+    return classes.ravel()
+
+
+def _sketches(text: np.ndarray, key: np.ndarray, differences: np.ndarray) -> pa.ListArray:
+    """Per text the parity of its shingle hashes in each of some slots per allowed difference."""
+    width = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(DIFFERENCE_BITS * differences, 1))).astype(np.int64))
     base = np.concatenate([[0], np.cumsum(width)])
     bit = base[text] + (key % width[text].astype(np.uint64)).astype(np.int64)
     odd = (np.bincount(bit, minlength=base[-1]) & 1).astype(np.uint8)
@@ -123,7 +123,7 @@ def _sketches(text: np.ndarray, key: np.ndarray, differences: np.ndarray, bits:
 
 
 def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Per row: id, node (a hash of the whole set), n, two sketches and the first shingles in global order."""
+    """Per row: id, node (a hash of the whole set), n, a sketch and the first shingles in global order."""
     classes = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs, shingle))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,15 +142,14 @@ def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                         batch.column(0).slice(at, len(texts)),
                         pa.array(_totals(W.mix(key ^ np.uint64(shingle)), edges).view(np.int64)),
                         pa.array(n),
-                        _sketches(text, key, differences, SHORT),
-                        _sketches(text, key, differences, WIDE),
+                        _sketches(text, key, differences),
                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(key[order][early].view(np.int64))),
                     ],
-                    ["id", "node", "n", "sketch", "wide", "early"],
+                    ["id", "node", "n", "sketch", "early"],
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"id {kind}, node bigint, n bigint, sketch array<bigint>, wide array<bigint>, early array<bigint>")
+    return docs.mapInArrow(describe, f"id {kind}, node bigint, n bigint, sketch array<bigint>, early array<bigint>")
 
 
 def _two_hashes(tokens: pa.Array) -> np.ndarray:
@@ -180,14 +179,14 @@ def _suspected(rows: DataFrame) -> DataFrame:
 
 
 def _telling(early: DataFrame) -> DataFrame:
-    """The tokens that pairs must be looked for at: of those that the very same sets share, the first in global order.
+    """The tokens, and the numbers of sets with them, that pairs must be looked for at: of those that the very same sets share, the first in global order.
 
     All of them give the same pairs, and no other leaves a pair more room. Its place in one set is enough
     to find it, as the order is the same in all sets.
     """
     who = F.xxhash64("node")
     held = early.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(who).alias("sets"), F.min("node").alias("node"), F.min_by("at", "node").alias("at"))
-    return held.filter("size > 1").groupBy("size", "sets", "node").agg(F.min_by("token", "at").alias("token")).select("token")
+    return held.filter("size > 1").groupBy("size", "sets", "node").agg(F.min_by("token", "at").alias("token")).select("token", "size")
 
 
 def _room(n: str, i: str, m: str, j: str, percent: int) -> Column:
@@ -196,9 +195,9 @@ def _room(n: str, i: str, m: str, j: str, percent: int) -> Column:
     return (100 + percent) * F.least(n - i, m - j) >= percent * (n + m)
 
 
-def _apart(a: str, b: str, sketch: str = "sketch") -> Column:
-    """Bits in which two sketches differ; one of twice the other's length is folded in half first."""
-    x, y = F.col(f"{a}.{sketch}"), F.col(f"{b}.{sketch}")
+def _apart(x: Column, y: Column) -> Column:
+    """Bits in which the sketches of two sets differ; one of twice the other's length is folded in half first."""
+    x, y = x["sketch"], y["sketch"]
     short = F.least(F.size(x), F.size(y))
     word = lambda bits, i: F.get(bits, i).bitwiseXOR(F.coalesce(F.get(bits, i + short), F.lit(0)))
     return F.aggregate(
@@ -206,15 +205,37 @@ def _apart(a: str, b: str, sketch: str = "sketch") -> Column:
     )
 
 
-def _close(a: str, b: str, percent: int, sketch: str = "sketch") -> Column:
-    """Whether sizes and sketches leave room for a similarity of ``percent``.
+def _close(x: Column, y: Column, percent: int) -> Column:
+    """Whether sizes and sketches of two sets leave room for a similarity of ``percent``.
 
     Sketches of which one has more than twice the other's length do not judge a pair.
     """
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    short, long = (f(F.size(f"{a}.{sketch}"), F.size(f"{b}.{sketch}")) for f in (F.least, F.greatest))
+    n, m = x["n"], y["n"]
+    short, long = (f(F.size(x["sketch"]), F.size(y["sketch"])) for f in (F.least, F.greatest))
     sizes = 100 * F.least(n, m) >= percent * F.greatest(n, m)
-    return sizes & ((long > 2 * short) | ((100 + percent) * _apart(a, b, sketch) <= (100 - percent) * (n + m)))
+    return sizes & ((long > 2 * short) | ((100 + percent) * _apart(x, y) <= (100 - percent) * (n + m)))
+
+
+def _introduced(early: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that join most of every large group: sets with a hub, and with a second one to join the two hubs.
+
+    Hubs are the first holders of a set's most common early shingle. Those that are well within the bound
+    come before others, as sketches can take sets for closer than they are.
+    """
+    own = early.groupBy("node").agg(F.max(F.struct("size", "token")).alias("most")).select("node", "most.token")
+    place = F.row_number().over(Window.partitionBy("token").orderBy("node"))
+    hubs = early.join(own.select("token").distinct(), "token", "left_semi").select("token", "node", place.alias("place"))
+    hubs = hubs.filter(F.col("place") <= HUBS).join(facts, "node").groupBy("token").agg(F.collect_list(F.struct("node", "n", "sketch")).alias("hubs"))
+    me = F.struct("n", "sketch")
+    near = F.filter("hubs", lambda hub: (hub["node"] < F.col("node")) & _close(me, hub, percent))
+    unsure = lambda hub: 5 * (100 + percent) * _apart(me, hub) > 4 * (100 - percent) * (F.col("n") + hub["n"])
+    near = F.array_sort(F.transform(near, lambda hub: F.struct(unsure(hub).alias("unsure"), hub["node"].alias("node"))))
+    met = saved(own.join(facts, "node").join(hubs, "token").select("node", near.alias("near")).filter(F.size("near") > 0))
+    first = met.select(F.col("near")[0]["node"].alias("a"), F.col("node").alias("b"))
+    second = F.get("near", (1 + F.pmod("node", F.size("near") - 1)).cast("int"))
+    both = met.filter(F.size("near") > 1).select(F.col("near")[0]["node"].alias("a"), second.alias("hub"), "node")
+    both = both.groupBy("a", F.col("hub.node").alias("b")).agg(F.min(F.struct("hub.unsure", "node")).alias("by"))
+    return first.union(both.join(first, ["a", "b"], "left_anti").select("b", "by.node")).distinct()
 
 
 def _marks(ids: DataFrame) -> np.ndarray:
@@ -291,48 +312,27 @@ def _groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     filled = rows.filter("id is not null and n > 0")
     nodes = saved(filled.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
     early = _suspected(filled)
-    early = saved(early.join(_telling(early), "token", "left_semi"))
-
-    def near(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-        left, right = (facts.select(F.col("node").alias(node), F.struct("n", "sketch").alias(x)) for node, x in (("a", "x"), ("b", "y")))
-        return pairs.join(left, "a").join(right, "b").filter(_close("x", "y", percent)).select("a", "b", _apart("x", "y").alias("apart"))
-
-    facts = nodes.select("node", "n", "sketch")
-    links = label = None
-    # First every set meets one hub only, which joins most of a large group of near copies; then the hubs of all its shingles.
-    for single in (True, False):
-        placed = early.withColumn("component", F.col("node"))
-        if label is not None:
-            placed = early.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        hubs = placed.groupBy("token").agg(F.min(F.struct("node", "at", "n", "component")).alias("hub"))
-        met = placed.join(hubs, "token").filter((F.col("component") != F.col("hub.component")) & _room("n", "at", "hub.n", "hub.at", percent))
-        met = met.groupBy("node").agg(F.min("hub.node").alias("hub")) if single else met.select("node", F.col("hub.node").alias("hub")).distinct()
-        pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        found = saved(_linked(near(pairs, facts).select("a", "b"), docs, nodes, shingle, percent))
-        links = found if links is None else links.union(found)
-        label = components(links).withColumnsRenamed({"id": "node"})
-    placed = early.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    early = saved(early.join(_telling(early), "token"))
+    links = saved(_linked(_introduced(early, nodes.drop("id"), percent), docs, nodes, shingle, percent))
+    label = components(links).withColumnsRenamed({"id": "node"})
+
+    placed = early.drop("size").join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-    placed = saved(placed.join(mixed, "token", "left_semi"))
-    wide = filled.join(placed.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("wide").alias("wide"))
-    placed = placed.join(wide, "node")
+    placed = placed.join(mixed, "token", "left_semi").join(nodes.select("node", "sketch"), "node")
     x, y = placed.alias("x"), placed.alias("y")
     room = _room("x.n", "x.at", "y.n", "y.at", percent)
     other = (F.col("x.token") == F.col("y.token")) & F.expr("x.node < y.node and x.component <> y.component")
-    # The short sketch turns down most pairs cheaply, the wide one nearly all others, before a pair becomes a row.
-    near_pair = _close("x", "y", percent) & _close("x", "y", percent, "wide")
-    rest = x.join(y, other & room & near_pair).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), _apart("x", "y", "wide").alias("apart"))
-    rest = saved(rest.distinct())
-    for _ in range(CLOSEST_ROUNDS):
-        closest = rest.union(rest.select("b", "a", "apart")).groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best"))
-        closest = closest.select(F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct()
-        links = links.union(saved(_linked(closest, docs, nodes, shingle, percent)))
-        label = components(links)
-        for x in ("a", "b"):
-            rest = rest.join(label.toDF(x, f"group_{x}"), x, "left")
-        rest = rest.filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b", "apart")
-        rest = saved(rest)
-    links = links.union(_linked(rest.select("a", "b"), docs, nodes, shingle, percent))
+    one, two = (F.struct(f"{side}.n", f"{side}.sketch") for side in "xy")
+    groups = (f("x.component", "y.component").alias(name) for f, name in ((F.least, "lo"), (F.greatest, "hi")))
+    rest = x.join(y, other & room & _close(one, two, percent))
+    rest = saved(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), _apart(one, two).alias("apart"), *groups).distinct())
+    closest = rest.groupBy("lo", "hi").agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("best.a", "best.b")
+    links = links.union(saved(_linked(closest, docs, nodes, shingle, percent)))
+    label = components(links)
+    for group in ("lo", "hi"):
+        rest = rest.join(label.toDF(group, f"now_{group}"), group, "left")
+    rest = rest.filter(F.coalesce("now_lo", "lo") != F.coalesce("now_hi", "hi")).select("a", "b").join(closest, ["a", "b"], "left_anti")
+    links = links.union(_linked(rest, docs, nodes, shingle, percent))
 
     label = components(links).withColumnRenamed("id", "node")
     member = rows.select("id", "node", "n").join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from repolens.llm import similar_texts
+from repolens.llm import similar_texts, words as W
 from repolens.llm.similar_texts import drop_similar, similar_groups
 from tests.llm.texts import documents, odd_texts
 
@@ -45,6 +47,12 @@ def near_copies(seed):
     return texts + odd_texts()
 
 
+def _node(text):
+    """The name of a text's set, by which hubs are put in order."""
+    keys = similar_texts._sets(pa.array([text], pa.large_string()), 5)[1]
+    return int(W.mix(keys ^ np.uint64(5)).sum(dtype=np.uint64).view(np.int64))
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_components_match_all_pairs(spark, size, percent):
     texts = near_copies(size)
@@ -102,3 +110,25 @@ def test_shingles_with_the_same_holders_are_looked_at_once(spark, monkeypatch):
     assert found == expected(texts, 5, 80)
     assert max(sizes) == len(texts), sizes
     assert batches == {similar_texts.BATCH_BYTES} and spark.conf.get(name) == before
+
+
+def test_an_odd_hub_does_not_keep_a_group_apart(spark, monkeypatch):
+    # Made up for the test: copies of one text with a changed last word, and others with many changes in their second half.
+    base, pairs = [f"w{i}" for i in range(150)], []
+    texts = [" ".join([*base[:-1], f"end{i}"]) for i in range(90)]
+    odd = [" ".join([*base[:75], *(f"odd{i}n{j}" for j in range(75))]) for i in range(400)]
+    nodes = {text: _node(text) for text in texts + odd}
+    first = min(nodes[text] for text in texts)
+    texts += [text for text in odd if nodes[text] < first][:3]
+    assert len(texts) > 90
+
+    def counted(df, saved=similar_texts.saved):
+        stored = saved(df)
+        if {"a", "b"} <= set(df.columns):
+            pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similar_texts, "saved", counted)
+    found = {r["id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(documents(spark, texts)).collect()}
+    assert found == expected(texts, 5, 80)
+    assert max(pairs) < 3 * len(texts), pairs
