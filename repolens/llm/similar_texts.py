@@ -152,30 +152,42 @@ def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, f"id {kind}, node bigint, n bigint, sketch array<bigint>, early array<bigint>")
 
 
-def _two_hashes(tokens: pa.Array) -> np.ndarray:
-    first = W.mix(tokens.to_numpy(zero_copy_only=False).view(np.uint64))
+def _tokens(n: pa.Array, early: pa.ListArray, percent: int) -> np.ndarray:
+    """Two names for each early shingle, made with the set's size class and with the next.
+
+    Sets of which one is too small to be similar to the other rarely share a name; similar ones always do.
+    """
+    width = np.log(100 / percent) + 1e-9  # a little more than the sizes of similar sets can differ
+    size_class = np.floor(np.log(n.to_numpy()) / width).astype(np.uint64)
+    classes = W.mix(size_class[:, None] + np.arange(1, 3, dtype=np.uint64))
+    shingles = early.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    return W.mix(shingles[:, None] ^ np.repeat(classes, early.value_lengths().to_numpy(), 0)).ravel()
+
+
+def _two_hashes(tokens: np.ndarray) -> np.ndarray:
+    first = W.mix(tokens)
     return np.stack([first, W.mix(first)], 1)
 
 
-def _suspected(rows: DataFrame) -> DataFrame:
-    """(node, n, at, token) of the early shingles that a filter of fixed size takes for shared."""
-    keys = lambda batch: [_two_hashes(batch.column(0).flatten())]
-    shared = rows.sparkSession.sparkContext.broadcast(repeat_filter(rows.select("early"), keys))
+def _suspected(nodes: DataFrame, percent: int) -> DataFrame:
+    """(node, n, at, token) of the early shingles that a filter of fixed size takes for shared by two sets."""
+    keys = lambda batch: [_two_hashes(_tokens(*batch.columns, percent))]
+    shared = nodes.sparkSession.sparkContext.broadcast(repeat_filter(nodes.select("n", "early"), keys))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, size = batch.column(2).flatten(), batch.column(2).value_lengths().to_numpy()
+            tokens, size = _tokens(batch.column(1), batch.column(2), percent), 2 * batch.column(2).value_lengths().to_numpy()
             hit = filter_holds(shared.value, _two_hashes(tokens))
             row = np.repeat(np.arange(len(size)), size)
-            at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            at = (np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)) // 2
             row = pa.array(row[hit])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(row), batch.column(1).take(row), pa.array(at[hit]), tokens.filter(pa.array(hit))],
+                [batch.column(0).take(row), batch.column(1).take(row), pa.array(at[hit]), pa.array(tokens[hit].view(np.int64))],
                 ["node", "n", "at", "token"],
             )
 
-    found = rows.select("node", "n", "early").mapInArrow(choose, "node bigint, n bigint, at bigint, token bigint")
-    return found.filter("token is not null").distinct()  # none is null: a join would add this filter and then not share the shuffle
+    found = nodes.select("node", "n", "early").mapInArrow(choose, "node bigint, n bigint, at bigint, token bigint")
+    return found.filter("token is not null")  # none is null: a join would add this filter and then not share the shuffle
 
 
 def _telling(early: DataFrame) -> DataFrame:
@@ -310,10 +322,10 @@ def similar_groups(
 def _groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     rows = saved(_described(docs, shingle, percent))
     filled = rows.filter("id is not null and n > 0")
-    nodes = saved(filled.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
-    early = _suspected(filled)
+    nodes = saved(filled.groupBy("node").agg(F.min("id").alias("id"), *(F.first(x).alias(x) for x in ("n", "sketch", "early"))))
+    early = _suspected(nodes, percent)
     early = saved(early.join(_telling(early), "token"))
-    links = saved(_linked(_introduced(early, nodes.drop("id"), percent), docs, nodes, shingle, percent))
+    links = saved(_linked(_introduced(early, nodes.select("node", "n", "sketch"), percent), docs, nodes, shingle, percent))
     label = components(links).withColumnsRenamed({"id": "node"})
 
     placed = early.drop("size").join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -132,3 +132,19 @@ def test_an_odd_hub_does_not_keep_a_group_apart(spark, monkeypatch):
     found = {r["id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(documents(spark, texts)).collect()}
     assert found == expected(texts, 5, 80)
     assert max(pairs) < 3 * len(texts), pairs
+
+
+def test_texts_of_very_different_length_share_no_early_shingle(spark, monkeypatch):
+    # Made up for the test: each text begins like all others and is half as long again as the one before.
+    sizes, texts = [], [" ".join(f"w{i}" if i < 8 else f"t{n}w{i}" for i in range(n)) for n in (20, 30, 45, 68, 102)]
+
+    def counted(df, saved=similar_texts.saved):
+        stored = saved(df)
+        if "token" in df.columns:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similar_texts, "saved", counted)
+    found = {r["id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(documents(spark, texts)).collect()}
+    assert found == expected(texts, 5, 80)
+    assert max(sizes) == 0, sizes
